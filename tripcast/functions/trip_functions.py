@@ -93,8 +93,17 @@ def zone_text(zone_id: str | Column) -> Column:
 
 
 def passes_trip_validation(passengers: str | Column, distance: str | Column) -> Column:
-    """True when the trip has passengers and distance; NULL fails, NaN passes."""
-    return F.coalesce(_col(passengers) > 0, F.lit(False)) & F.coalesce(_col(distance) > 0, F.lit(False))
+    """The cleaning predicate: passengers and distance above 0; NaN passes.
+
+    It is NULL when either value is NULL, which a filter treats as false; kept
+    as a plain comparison so that the Parquet scan can skip row groups by it.
+    """
+    return (_col(passengers) > 0) & (_col(distance) > 0)
+
+
+def fails_trip_validation(passengers: str | Column, distance: str | Column) -> Column:
+    """True exactly for the rows the cleaning predicate drops, NULLs included."""
+    return ~F.coalesce(passes_trip_validation(passengers, distance), F.lit(False))
 
 
 def trip_reject_reason(passengers: str | Column, distance: str | Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripcast.functions import trip_functions as tf
 from tripcast.operators.checks import check_required_columns
@@ -27,10 +28,8 @@ LOAD_SURVIVOR_ORDER = ("total_amount", "tip_amount", "fare_amount", "trip_distan
 PROCESSED_COLUMNS = REQUIRED_TRIP_COLUMNS + ("pickup_date",)
 
 
-def processed_trip_schema():
+def processed_trip_schema() -> T.StructType:
     """Schema of the processed trip folder."""
-    from pyspark.sql import types as T
-
     fields = [f for f in RAW_TRIP_SCHEMA.fields if f.name in REQUIRED_TRIP_COLUMNS]
     ordered = sorted(fields, key=lambda f: REQUIRED_TRIP_COLUMNS.index(f.name))
     return T.StructType(ordered + [T.StructField("pickup_date", T.DateType())])
@@ -53,7 +52,7 @@ def clean_trips(raw: DataFrame) -> DataFrame:
 def rejected_trips(raw: DataFrame) -> DataFrame:
     """Rows the cleaning drops, all columns unchanged, with the failing checks named."""
     check_required_columns(raw, REQUIRED_TRIP_COLUMNS)
-    return raw.filter(~tf.passes_trip_validation("passenger_count", "trip_distance")).withColumn(
+    return raw.filter(tf.fails_trip_validation("passenger_count", "trip_distance")).withColumn(
         "reject_reason", tf.trip_reject_reason("passenger_count", "trip_distance")
     )
 

@@ -21,7 +21,7 @@ def read_landing_table(spark: SparkSession, path: str) -> DataFrame:
 
 def read_landing_folder(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
     """A folder of landed JSON files, one document per file, as landed-file rows."""
-    raw = spark.read.option("wholetext", True).option("pathGlobFilter", pattern).text(folder)
+    raw = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern)
     return _as_landed_files(raw)
 
 
@@ -29,10 +29,10 @@ def stream_landing_folder(
     spark: SparkSession, folder: str, pattern: str = "*.json", max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Newly landed JSON files of a folder as a stream of landed-file rows."""
-    reader = spark.readStream.option("wholetext", True).option("pathGlobFilter", pattern)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _as_landed_files(reader.text(folder))
+    return _as_landed_files(reader.text(folder, wholetext=True, pathGlobFilter=pattern))
 
 
 def _as_landed_files(raw: DataFrame) -> DataFrame:
