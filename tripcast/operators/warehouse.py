@@ -4,6 +4,11 @@ Each table is declared with typed DDL (``VARCHAR(n)`` columns are checked by
 Spark on insert) at a fixed location, so a new session that declares the
 same warehouse sees the data already written. Keys are not enforced by
 Parquet; the keyed load enforces them before it appends.
+
+A keyed table may be partitioned by a column that follows from its key (the
+pickup date of a trip). A batch can then only clash with rows in the
+partitions it touches, so key checks read just those partitions, and a merge
+rewrites just those partitions.
 """
 
 from __future__ import annotations
@@ -23,6 +28,9 @@ log = logging.getLogger(__name__)
 
 ON_CONFLICT = ("reject", "skip", "upsert")
 
+# Most partition values a load names in its pruning filter (ten years of dates).
+MAX_PRUNED_PARTITIONS = 3660
+
 
 @dataclass
 class LoadReport:
@@ -42,6 +50,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database or f"tripcast_{uuid.uuid4().hex[:12]}"
+        self._specs: dict[str, TableSpec] = {}
         if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", self.database):
             raise ValueError(f"bad database name: {self.database}")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog'")
@@ -54,38 +63,60 @@ class Warehouse:
 
     def ensure(self, spec: TableSpec) -> None:
         """Create the table if it is absent; an existing table is left alone."""
+        self._specs[spec.name] = spec
+        if self.spark.catalog.tableExists(f"{self.database}.{spec.name}"):
+            return
+        partitioned = f" PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(spec.name)} ({spec.ddl()}) "
-            f"USING parquet LOCATION '{self.path(spec.name)}'"
+            f"USING parquet{partitioned} LOCATION '{self.path(spec.name)}'"
         )
+        if spec.partition_by and self._exists(self.path(spec.name)):
+            # Register partitions already present at the location (a reopened warehouse).
+            self.spark.sql(f"ALTER TABLE {self.qualified(spec.name)} RECOVER PARTITIONS")
+
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
     def ensure_all(self, specs) -> None:
         for spec in specs:
             self.ensure(spec)
 
     def table(self, name: str) -> DataFrame:
-        """The table's current content."""
+        """The table's current content, columns in their declared order."""
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
-        return self.spark.table(f"{self.database}.{name}")
+        df = self.spark.table(f"{self.database}.{name}")
+        spec = self._specs.get(name)
+        return df.select(*spec.column_names) if spec else df
 
     def create_view(self, name: str, df: DataFrame) -> None:
         """Publish a frame as a temporary view for SQL."""
         df.createOrReplaceTempView(name)
 
     def _conform(self, spec: TableSpec, df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(c) for c in spec.column_names])
+        """The frame's columns in the stored order (partition columns last)."""
+        stored = [c for c in spec.column_names if c not in spec.partition_by] + list(spec.partition_by)
+        return df.select(*[F.col(c) for c in stored])
+
+    def _for_write(self, spec: TableSpec, df: DataFrame) -> DataFrame:
+        """Conformed rows; for a partitioned table, grouped by partition so each
+        partition gets few files, with adaptive execution splitting large ones."""
+        out = self._conform(spec, df)
+        return out.hint("rebalance", *spec.partition_by) if spec.partition_by else out
 
     def full_refresh(self, spec: TableSpec, df: DataFrame) -> int:
         """Replace the table's content, keeping its definition; returns rows written."""
         self.ensure(spec)
-        out, obs = observe_rows(self._conform(spec, df), f"{spec.name}_refresh_{uuid.uuid4().hex[:8]}")
+        out, obs = observe_rows(self._for_write(spec, df), f"{spec.name}_refresh_{uuid.uuid4().hex[:8]}")
         out.write.insertInto(self.qualified(spec.name), overwrite=True)
         return observed_rows(obs)
 
     def append(self, spec: TableSpec, df: DataFrame) -> int:
         """Add rows to the table; returns rows written."""
         self.ensure(spec)
-        out, obs = observe_rows(self._conform(spec, df), f"{spec.name}_append_{uuid.uuid4().hex[:8]}")
+        out, obs = observe_rows(self._for_write(spec, df), f"{spec.name}_append_{uuid.uuid4().hex[:8]}")
         out.write.insertInto(self.qualified(spec.name), overwrite=False)
         return observed_rows(obs)
 
@@ -104,6 +135,8 @@ class Warehouse:
         keys = list(spec.key)
         current = self.table(spec.name)
         table_empty = current.isEmpty()
+        if spec.partition_by and not table_empty:
+            current = self._touched_partitions(spec, current, batch)
         report = LoadReport(spec.name, "loaded", rows_read=rows_read or 0)
         if on_conflict == "reject":
             if not table_empty:
@@ -126,11 +159,45 @@ class Warehouse:
                 merged = self._conform(spec, kept).unionByName(offered)
                 staged, staged_path = self._stage(spec.name, merged)
                 report.rows_loaded = observed_rows(obs)
-                self.full_refresh(spec, staged)
+                if spec.partition_by:
+                    self._overwrite_partitions(spec, staged)
+                else:
+                    self.full_refresh(spec, staged)
                 self._remove(staged_path)
         log.info("load into %s: %s", spec.name, report)
         return report
 
+    def _touched_partitions(self, spec: TableSpec, current: DataFrame, batch: DataFrame) -> DataFrame:
+        """The rows of ``current`` in partitions the batch touches.
+
+        Only those partitions can hold the batch's keys. The partition values
+        are a few per batch (calendar dates), so they are fetched and given to
+        the scan as a literal filter, which prunes every other partition
+        before any file is read. Past ``MAX_PRUNED_PARTITIONS`` values the scan
+        is left unpruned.
+        """
+        values = batch.select(*spec.partition_by).distinct().limit(MAX_PRUNED_PARTITIONS + 1).collect()
+        if len(values) > MAX_PRUNED_PARTITIONS:
+            return current
+        if len(spec.partition_by) == 1:
+            column = spec.partition_by[0]
+            return current.filter(F.col(column).isin([r[0] for r in values]))
+        touched = self.spark.createDataFrame(values, batch.select(*spec.partition_by).schema)
+        return current.join(F.broadcast(touched), list(spec.partition_by), "left_semi")
+
+    def _overwrite_partitions(self, spec: TableSpec, df: DataFrame) -> None:
+        """Replace only the partitions present in ``df``."""
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(key, None)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            self._for_write(spec, df).write.insertInto(self.qualified(spec.name), overwrite=True)
+        finally:
+            if previous is None:
+                self.spark.conf.unset(key)
+            else:
+                self.spark.conf.set(key, previous)
+
     def _stage(self, name: str, df: DataFrame) -> tuple[DataFrame, str]:
         """Write a frame to a staging folder of this warehouse and read it back.
 

@@ -21,6 +21,7 @@ from tripcast.schemas import (
     REJECTED_TRIPS,
     TAXI_DATA,
     TRIP_ENRICHED,
+    TRIP_KEY,
     TRIP_SUMMARY_PER_HOUR,
     WEATHER_DATA,
 )
@@ -37,6 +38,10 @@ def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return trips.fact_taxi_trips(inputs.trip_records(spark, source_dir))
 
 
+def _fact_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trips.fact_trip_times(inputs.trip_records(spark, source_dir))
+
+
 def _landed(spark: SparkSession, source_dir: str) -> DataFrame:
     return inputs.weather_files(spark, source_dir)
 
@@ -232,14 +237,14 @@ def tips_by_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weather_hour_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     landed = _landed(spark, source_dir)
-    return marts.weather_hour_coverage(spark, _fact(spark, source_dir), weather.dim_weather(landed), inputs.FILE_MONTH)
+    return marts.weather_hour_coverage(spark, _fact_times(spark, source_dir), weather.dim_weather(landed), inputs.FILE_MONTH)
 
 
 # Reports over the fact table
 
 
 def duration_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.duration_distribution(_fact(spark, source_dir))
+    return reports.duration_distribution(_fact_times(spark, source_dir))
 
 
 def tip_by_duration(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -247,7 +252,7 @@ def tip_by_duration(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def busiest_pickup_hours(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.busiest_pickup_hours(_fact(spark, source_dir))
+    return reports.busiest_pickup_hours(_fact_times(spark, source_dir))
 
 
 def busiest_pickup_zones(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -263,7 +268,7 @@ def daily_trip_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hour_of_week_demand(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.hour_of_week_demand(_fact(spark, source_dir))
+    return reports.hour_of_week_demand(_fact_times(spark, source_dir))
 
 
 def zone_hourly_demand(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -275,7 +280,7 @@ def zone_pair_flows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def trip_duration_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.trip_duration_percentiles(_fact(spark, source_dir))
+    return reports.trip_duration_percentiles(_fact_times(spark, source_dir))
 
 
 def preview_fact_trips(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -335,8 +340,9 @@ def ingest_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     stages = [
         ("trips_read", raw),
         ("trips_clean", trips.clean_trips(raw)),
-        ("taxi_data_ready", trips.taxi_data_batch(trips.clean_trips(raw))),
-        ("fact_ready", trips.fact_taxi_trips(raw)),
+        # One row per distinct key in both tables, so counting keys counts their rows.
+        ("taxi_data_ready", trips.clean_trips(raw).select(*TRIP_KEY).distinct()),
+        ("fact_ready", raw.select(*TRIP_KEY).distinct()),
         ("weather_files_read", landed),
         ("weather_rows_ready", weather.weather_data(landed)),
         ("dim_weather_ready", weather.dim_weather(landed)),

@@ -186,10 +186,17 @@ def resend_diff(records: DataFrame, resends: DataFrame) -> DataFrame:
     """Each key of the re-delivery as ``new``, a plain ``repeat`` or ``changed``.
 
     Both files are unioned with a source flag and reduced by full-row version,
-    then by key: two aggregations, no join, and partial aggregation keeps a
-    key with many rows from landing whole in one task.
+    then by key: two aggregations and partial aggregation keeps a key with many
+    rows from landing whole in one task.
     """
     columns = [c for c in RAW_TRIP_SCHEMA.fieldNames() if c in resends.columns and c in records.columns]
+    # A resent key can only match monthly rows picked up on the same date; the
+    # dates of a delivery are few (bounded by the calendar), so they are
+    # broadcast and the monthly rows of other dates never reach the shuffle.
+    dates = resends.select(F.to_date("tpep_pickup_datetime").alias("__date")).distinct()
+    records = records.join(
+        F.broadcast(dates), F.to_date(records["tpep_pickup_datetime"]).eqNullSafe(F.col("__date")), "left_semi"
+    )
     tagged = records.select(*columns, F.lit(0).alias("__resend")).unionByName(
         resends.select(*columns, F.lit(1).alias("__resend"))
     )

@@ -104,3 +104,23 @@ def fact_columns(survivors: DataFrame) -> DataFrame:
 def fact_taxi_trips(raw: DataFrame) -> DataFrame:
     """The trip fact table from all raw rows (the cleaning filter is not applied)."""
     return fact_columns(fact_survivors(raw))
+
+
+def fact_trip_times(raw: DataFrame) -> DataFrame:
+    """The fact table's key and the columns derived from the key alone.
+
+    One row per fact row: the trip key, ``pickup_time``, ``dropoff_time``,
+    ``trip_duration``, ``pickup_hour`` and ``pickup_day_of_week``. These depend
+    only on the key, so they need no survivor: a hash aggregation of the three
+    key columns replaces the sort-based survivor aggregation and shuffles
+    three columns instead of ten.
+    """
+    keys = raw.select(*TRIP_KEY).distinct()
+    return keys.select(
+        F.col("VendorID").cast("int").alias("VendorID"),
+        tf.as_utc_timestamp("tpep_pickup_datetime").alias("pickup_time"),
+        tf.as_utc_timestamp("tpep_dropoff_datetime").alias("dropoff_time"),
+        tf.trip_duration_minutes("tpep_pickup_datetime", "tpep_dropoff_datetime").alias("trip_duration"),
+        tf.hour_of_day("tpep_pickup_datetime").alias("pickup_hour"),
+        tf.day_of_week("tpep_pickup_datetime").alias("pickup_day_of_week"),
+    )

@@ -2,20 +2,31 @@
 
 Documents are parsed to Spark's variant type and walked one nesting level at a
 time: each level explodes objects into their members and arrays into their
-elements. The walk stops at the first level that has no containers left, so
-every document is profiled to its full depth. Counting and kind merging are
-ordinary aggregations per path.
+elements. One aggregation first merges the schemas of all documents; its
+nesting depth is the number of levels to unroll, so every document is walked
+to its full depth in a single plan. Counting and kind merging are ordinary
+aggregations per path.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions.weather_functions import is_one_json_object
 
-# Guard against a cyclic walk; real documents are a handful of levels deep.
-MAX_DEPTH = 64
+_CONTAINER_TOKENS = re.compile(r"(?:OBJECT|ARRAY)<|>")
+
+
+def nesting_depth(schema: str) -> int:
+    """Deepest nesting of objects and arrays in a variant schema text."""
+    depth = deepest = 0
+    for token in _CONTAINER_TOKENS.findall(schema):
+        depth = depth - 1 if token == ">" else depth + 1
+        deepest = max(deepest, depth)
+    return deepest
 
 
 def _kind(value):
@@ -54,17 +65,14 @@ def field_values(landed: DataFrame) -> DataFrame:
     docs = landed.filter(is_one_json_object("body")).select(
         F.col("file_name").alias("doc_id"), F.lit("").alias("path"), F.try_parse_json("body").alias("value")
     )
-    levels = []
-    current = docs
-    for _ in range(MAX_DEPTH):
-        nxt = _children(current)
-        containers = nxt.filter(_kind(F.col("value")).isin("object", "array"))
-        levels.append(nxt)
-        if containers.isEmpty():
-            break
-        current = containers
-    else:
-        raise ValueError(f"documents nest deeper than {MAX_DEPTH} levels")
+    merged = docs.agg(F.schema_of_variant_agg("value").alias("schema")).first()["schema"]
+    depth = nesting_depth(merged or "")
+    levels, current = [], docs
+    for _ in range(depth):
+        current = _children(current)
+        levels.append(current)
+    if not levels:
+        return docs.select("doc_id", "path", F.lit(None).cast("string").alias("kind")).limit(0)
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)

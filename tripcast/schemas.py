@@ -91,11 +91,12 @@ WEATHER_DOCUMENT_SCHEMA = T.StructType(
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A warehouse table: its name, column DDL and key (empty for none)."""
+    """A warehouse table: its name, column DDL, key (empty for none) and partition columns."""
 
     name: str
     columns: tuple[tuple[str, str], ...]
     key: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
 
     @property
     def column_names(self) -> list[str]:
@@ -120,6 +121,8 @@ TAXI_DATA = TableSpec(
         ("ingestion_timestamp", "TIMESTAMP"),
     ),
     key=("VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime"),
+    # The pickup date follows from the key, so a key can only clash within its date.
+    partition_by=("pickup_date",),
 )
 
 FACT_TAXI_TRIPS = TableSpec(
