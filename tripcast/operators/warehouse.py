@@ -95,6 +95,14 @@ class Warehouse:
         """Publish a frame as a temporary view for SQL."""
         df.createOrReplaceTempView(name)
 
+    def publish_staging_views(self, prefix: str = "source_") -> list[str]:
+        """Publish a pass-through view ``prefix + name`` of every declared table."""
+        names = []
+        for name in self._specs:
+            self.create_view(f"{prefix}{name}", self.table(name))
+            names.append(f"{prefix}{name}")
+        return names
+
     def _conform(self, spec: TableSpec, df: DataFrame) -> DataFrame:
         """The frame's columns in the stored order (partition columns last)."""
         stored = [c for c in spec.column_names if c not in spec.partition_by] + list(spec.partition_by)

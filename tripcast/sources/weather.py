@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.schemas import LANDED_WEATHER_SCHEMA
+from tripcast.schemas import LANDED_WEATHER_SCHEMA, WEATHER_DOCUMENT_SCHEMA
 
 
 def read_landing_table(spark: SparkSession, path: str) -> DataFrame:
@@ -41,3 +41,17 @@ def _as_landed_files(raw: DataFrame) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("body"),
     )
+
+
+def read_json_documents(spark: SparkSession, path: str, schema=WEATHER_DOCUMENT_SCHEMA) -> DataFrame:
+    """Multi-line JSON documents, one per file, read with a declared schema.
+
+    Fields outside the schema are ignored and missing ones are NULL; a file
+    that does not parse gives one row of NULLs.
+    """
+    return spark.read.schema(schema).option("multiLine", True).json(path)
+
+
+def read_json_documents_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Multi-line JSON documents with the schema inferred from every file."""
+    return spark.read.option("multiLine", True).json(path)
