@@ -33,6 +33,8 @@ JOBS = {
     "high_value_customers": jobs.high_value_customers,
     "tips_by_payment_type": jobs.tips_by_payment_type,
     "weather_hour_coverage": jobs.weather_hour_coverage,
+    "weather_outages": jobs.weather_outages,
+    "trip_summary_per_hour_service_city": jobs.trip_summary_per_hour_service_city,
     "duration_distribution": jobs.duration_distribution,
     "tip_by_duration": jobs.tip_by_duration,
     "busiest_pickup_hours": jobs.busiest_pickup_hours,
@@ -57,7 +59,7 @@ JOBS = {
 }
 
 STATEMENTS = {name: sql for name, sql in statements().items() if name in JOBS}
-ORDERED = {"trip_summary_per_hour"}
+ORDERED = {"trip_summary_per_hour", "weather_outages"}
 
 
 def test_every_statement_has_a_job():

@@ -22,6 +22,9 @@ WEATHER_LANDING = "weather_files.parquet"
 # The month the delivered trip file covers.
 FILE_MONTH = dt.date(2031, 1, 1)
 
+# The city the trips run in, as weather documents name it.
+SERVICE_CITY = "Port Velar"
+
 
 def trip_file_path(source_dir: str) -> str:
     return f"{source_dir.rstrip('/')}/{TRIP_FILE}"

@@ -240,6 +240,19 @@ def weather_hour_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.weather_hour_coverage(spark, _fact_times(spark, source_dir), weather.dim_weather(landed), inputs.FILE_MONTH)
 
 
+def weather_outages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of hours of the file month without weather, with the trips they leave unmatched."""
+    return marts.weather_outages(weather_hour_coverage(spark, source_dir))
+
+
+def trip_summary_per_hour_service_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly summary labelled by the latest observation of the service city only."""
+    landed = _landed(spark, source_dir)
+    latest = weather.weather_latest_per_hour(landed, city=inputs.SERVICE_CITY)
+    enriched = marts.trip_enriched_latest_weather(_fact(spark, source_dir), latest, weather_row_bound=landed.count())
+    return marts.trip_summary_per_hour_latest_weather(enriched)
+
+
 # Reports over the fact table
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripcast.functions.trip_functions import hour_start
@@ -99,3 +99,28 @@ def weather_hour_coverage(spark: SparkSession, fact: DataFrame, dim: DataFrame,
         F.coalesce("observation_count", F.lit(0)).cast("long").alias("observation_count"),
         F.coalesce("trip_count", F.lit(0)).cast("long").alias("trip_count"),
     ).orderBy("hour_start")
+
+
+def weather_outages(coverage: DataFrame) -> DataFrame:
+    """Runs of consecutive hours without any observation in an hourly coverage table.
+
+    ``coverage`` has one row per hour of a period (``hour_start``,
+    ``observation_count``, ``trip_count``), so the runs are found over a
+    bounded spine of hours: an empty hour's position minus its rank among
+    empty hours is constant within a run.
+    """
+    empty = coverage.filter(F.col("observation_count") == 0).withColumn(
+        "__run", F.unix_seconds("hour_start") / 3600 - F.row_number().over(Window.orderBy("hour_start"))
+    )
+    runs = empty.groupBy("__run").agg(
+        F.min("hour_start").alias("outage_start"),
+        F.max("hour_start").alias("__last"),
+        F.count(F.lit(1)).alias("hours"),
+        F.sum("trip_count").alias("trips_without_weather"),
+    )
+    return runs.select(
+        "outage_start",
+        (F.col("__last") + F.expr("INTERVAL 1 HOUR")).alias("outage_end"),
+        F.col("hours").cast("long"),
+        F.col("trips_without_weather").cast("long"),
+    ).orderBy("outage_start")

@@ -72,13 +72,16 @@ def dim_weather_distinct(landed: DataFrame) -> DataFrame:
     return dim_weather(distinct_bodies(landed))
 
 
-def weather_latest_per_hour(landed: DataFrame) -> DataFrame:
+def weather_latest_per_hour(landed: DataFrame, city: str | None = None) -> DataFrame:
     """The latest observation of each calendar hour with the hour's observation count.
 
     Latest means the greatest timestamp, then the file landed last, then the
-    greatest file name.
+    greatest file name. With ``city``, only observations named for that city
+    (exact match) are considered.
     """
     dim = dim_weather(landed, carry=("landed_at", "file_name")).filter(F.col("timestamp").isNotNull())
+    if city is not None:
+        dim = dim.filter(F.col("city") == F.lit(city))
     measures = ("temperature", "humidity", "wind_speed", "weather_condition", "weather_category", "city")
     latest = dim.groupBy(hour_start("timestamp").alias("weather_hour")).agg(
         F.max(F.struct("timestamp", "landed_at", "file_name", *measures)).alias("__latest"),
