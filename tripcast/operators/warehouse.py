@@ -67,9 +67,11 @@ class Warehouse:
         if self.spark.catalog.tableExists(f"{self.database}.{spec.name}"):
             return
         partitioned = f" PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
+        # Parquet tables cannot enforce a key; the definition records it for readers.
+        keyed = f" TBLPROPERTIES ('primary_key' = '{','.join(spec.key)}')" if spec.key else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(spec.name)} ({spec.ddl()}) "
-            f"USING parquet{partitioned} LOCATION '{self.path(spec.name)}'"
+            f"USING parquet{partitioned} LOCATION '{self.path(spec.name)}'{keyed}"
         )
         if spec.partition_by and self._exists(self.path(spec.name)):
             # Register partitions already present at the location (a reopened warehouse).

@@ -158,14 +158,14 @@ def fact_taxi_trips_all_files(spark: SparkSession, source_dir: str) -> DataFrame
 def weather_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild weather_data from the landed files and return it."""
     wh = _warehouse(spark, "weather_data")
-    wh.full_refresh(WEATHER_DATA, weather.weather_data(_landed(spark, source_dir)))
+    loads.load_weather_data(wh, _landed(spark, source_dir))
     return wh.table(WEATHER_DATA.name)
 
 
 def dim_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild dim_weather from the landed files and return it."""
     wh = _warehouse(spark, "dim_weather")
-    wh.full_refresh(DIM_WEATHER, weather.dim_weather(_landed(spark, source_dir)))
+    loads.load_dim_weather(wh, _landed(spark, source_dir))
     return wh.table(DIM_WEATHER.name)
 
 
@@ -197,12 +197,10 @@ def weather_field_profile_report(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def trip_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the fact and weather tables, then rebuild trip_enriched from them."""
+    """Build dim_weather first, then rebuild trip_enriched from the fact rows and that table."""
     wh = _warehouse(spark, "trip_enriched")
-    loads.build_fact_table(wh, inputs.trip_records(spark, source_dir))
-    landed = _landed(spark, source_dir)
-    dim_rows = wh.full_refresh(DIM_WEATHER, weather.dim_weather(landed))
-    enriched = marts.trip_enriched(wh.table(FACT_TAXI_TRIPS.name), wh.table(DIM_WEATHER.name), dim_rows)
+    dim_rows = loads.load_dim_weather(wh, _landed(spark, source_dir))["dim_weather"]
+    enriched = marts.trip_enriched(_fact(spark, source_dir), wh.table(DIM_WEATHER.name), dim_rows)
     wh.full_refresh(TRIP_ENRICHED, enriched)
     return wh.table(TRIP_ENRICHED.name)
 

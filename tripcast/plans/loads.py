@@ -109,15 +109,28 @@ def build_fact_table(wh: Warehouse, raw: DataFrame) -> int:
     return wh.full_refresh(FACT_TAXI_TRIPS, trips.fact_taxi_trips(raw))
 
 
+def load_weather_data(wh: Warehouse, landed: DataFrame) -> dict[str, int]:
+    """Rebuild weather_data from the landed files; reports files read and rows ready."""
+    counted, read_obs = observe_rows(landed, "weather_files_read")
+    ready = wh.full_refresh(WEATHER_DATA, weather.weather_data(counted))
+    counts = {"weather_files_read": observed_rows(read_obs), "weather_data": ready}
+    log.info("weather_data: %s", counts)
+    return counts
+
+
+def load_dim_weather(wh: Warehouse, landed: DataFrame) -> dict[str, int]:
+    """Rebuild dim_weather from the landed files; reports files read and rows ready."""
+    counted, read_obs = observe_rows(landed, "weather_files_read")
+    ready = wh.full_refresh(DIM_WEATHER, weather.dim_weather(counted))
+    counts = {"weather_files_read": observed_rows(read_obs), "dim_weather": ready}
+    log.info("dim_weather: %s", counts)
+    return counts
+
+
 def build_weather_tables(wh: Warehouse, landed: DataFrame) -> dict[str, int]:
     """Rebuild weather_data and dim_weather from the landed files."""
-    landed_rows = landed.count()
-    rows = {
-        "weather_files_read": landed_rows,
-        "weather_data": wh.full_refresh(WEATHER_DATA, weather.weather_data(landed)),
-        "dim_weather": wh.full_refresh(DIM_WEATHER, weather.dim_weather(landed)),
-    }
-    log.info("weather tables: %s", rows)
+    rows = load_weather_data(wh, landed)
+    rows.update(load_dim_weather(wh, landed))
     return rows
 
 
