@@ -50,6 +50,7 @@ JOBS = {
     "trips_by_weather_and_wind": jobs.trips_by_weather_and_wind,
     "behaviour_by_weather": jobs.behaviour_by_weather,
     "tip_by_weather": jobs.tip_by_weather,
+    "zone_weather_demand": jobs.zone_weather_demand,
     "high_value_trips_by_hour": jobs.high_value_trips_by_hour,
     "trips_by_pickup_month": jobs.trips_by_pickup_month,
     "trip_key_violations": jobs.trip_key_violations,

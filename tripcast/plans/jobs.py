@@ -317,6 +317,10 @@ def behaviour_by_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.behaviour_by_weather(_enriched(spark, source_dir))
 
 
+def zone_weather_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.zone_weather_demand(_enriched_latest(spark, source_dir))
+
+
 def tip_by_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.tip_by_weather(_enriched(spark, source_dir))
 

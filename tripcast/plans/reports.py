@@ -122,6 +122,17 @@ def behaviour_by_weather(enriched: DataFrame) -> DataFrame:
     )
 
 
+def zone_weather_demand(enriched_latest: DataFrame) -> DataFrame:
+    """Trips and mean tip percent per pickup zone and weather group, each trip counted once.
+
+    Takes trips joined to the latest observation of their hour, so an hour
+    with several observations does not count its trips several times.
+    """
+    return enriched_latest.groupBy(
+        "pickup_zone", weather_group("weather_condition").alias("weather_group")
+    ).agg(_count(), _avg_tip())
+
+
 def tip_by_weather(enriched: DataFrame) -> DataFrame:
     """Mean tip percent per weather group."""
     return enriched.groupBy(weather_group("weather_condition").alias("weather_group")).agg(_avg_tip())
@@ -193,6 +204,7 @@ def resend_diff(records: DataFrame, resends: DataFrame) -> DataFrame:
     # A resent key can only match monthly rows picked up on the same date; the
     # dates of a delivery are few (bounded by the calendar), so they are
     # broadcast and the monthly rows of other dates never reach the shuffle.
+    # (at most 366 dates per year the pickups span).
     dates = resends.select(F.to_date("tpep_pickup_datetime").alias("__date")).distinct()
     records = records.join(
         F.broadcast(dates), F.to_date(records["tpep_pickup_datetime"]).eqNullSafe(F.col("__date")), "left_semi"
