@@ -8,7 +8,6 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripcast.operators.checks import check_key_not_null, check_not_empty, check_required_columns, observe_rows, observed_rows
 from tripcast.operators.warehouse import LoadReport, Warehouse
@@ -185,13 +184,3 @@ def refresh_warehouse(
     result.row_counts.update(build_marts(wh, weather_rows["dim_weather"]))
     result.row_counts["taxi_data"] = wh.table(TAXI_DATA.name).count()
     return wh, result
-
-
-def relation_counts(spark: SparkSession, result: RefreshResult) -> DataFrame:
-    """The refresh's row counts as a small frame (relation, row_count)."""
-    order = ["processed_trips", "taxi_data", "fact_taxi_trips", "weather_data", "dim_weather",
-             "trip_enriched", "trip_summary_per_hour", "high_value_customers"]
-    rows = [(name, int(result.row_counts[name])) for name in order]
-    return spark.createDataFrame(rows, "relation string, row_count bigint").select(
-        "relation", F.col("row_count").cast("long")
-    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -22,8 +23,9 @@ def read_trip_files(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def read_parquet_parts(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Every ``*.parquet`` part of a folder; a missing or empty folder gives no rows."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    try:
+        return spark.read.schema(schema).option("pathGlobFilter", "*.parquet").parquet(folder)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("pathGlobFilter", "*.parquet").parquet(folder)
