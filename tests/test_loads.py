@@ -144,3 +144,22 @@ def test_refresh_warehouse_rerun_is_stable(spark, sf001):
         assert sorted(map(tuple, wh2.table(t).drop("ingestion_timestamp").collect()), key=str) == rows
     keys = wh2.table("taxi_data").groupBy(*TRIP_KEY).count().filter("count > 1").count()
     assert keys == 0
+
+
+def test_csv_export_matches_python_formatting(spark, sf01):
+    taxi = trip_plans.taxi_data_batch(trip_plans.clean_trips(inputs.trip_records(spark, sf01)))
+    lines = {r.line for r in exports.export_lines(taxi).collect()}
+
+    def field(v):
+        if v is None:
+            return ""
+        if isinstance(v, float):
+            return repr(v)
+        if hasattr(v, "hour"):
+            return v.strftime("%Y-%m-%d %H:%M:%S")
+        if hasattr(v, "isoformat"):
+            return v.isoformat()
+        return str(v)
+
+    expected = {",".join(field(getattr(r, c)) for c in exports.EXPORT_COLUMNS) for r in taxi.collect()}
+    assert lines == expected
