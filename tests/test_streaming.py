@@ -82,3 +82,12 @@ def test_batch_json_landing_folder(spark, tmp_dir):
         f.write("not a landed file")
     rows = weather.dim_weather(read_landing_folder(spark, tmp_dir), carry=("file_name",)).collect()
     assert [(r.file_name, r.weather_condition) for r in rows] == [("weather_a.json", "Rain")]
+
+
+def test_bounded_micro_batches(spark, sf001, tmp_dir):
+    files = inputs.weather_files(spark, sf001)
+    landing = f"{tmp_dir}/landing"
+    files.repartition(4).write.parquet(landing)
+    query = weather_ingest.stream_weather_data(spark, landing, f"{tmp_dir}/out", f"{tmp_dir}/cp", max_files_per_trigger=1)
+    assert len(query.recentProgress) >= 4
+    assert _rows(spark.read.parquet(f"{tmp_dir}/out")) == _rows(weather.weather_data(files))

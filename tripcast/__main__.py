@@ -7,7 +7,7 @@ Commands:
 * ``refresh --trips FILE --weather LANDING --warehouse DIR [--database NAME]``:
   rebuild the whole warehouse in order.
 * ``stream-weather --landing DIR --output DIR --checkpoint DIR [--table dim_weather|weather_data]
-  [--format table|json]``: ingest newly landed weather files, then stop.
+  [--format table|json] [--max-files-per-trigger N]``: ingest newly landed weather files, then stop.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--table", choices=("dim_weather", "weather_data"), default="dim_weather")
     stream.add_argument("--format", choices=("table", "json"), default="json")
+    stream.add_argument("--max-files-per-trigger", type=int, default=None)
     return p
 
 
@@ -59,7 +60,8 @@ def main(argv: list[str] | None = None) -> int:
         from tripcast.streaming import weather_ingest
 
         start = weather_ingest.stream_dim_weather if args.table == "dim_weather" else weather_ingest.stream_weather_data
-        start(spark, args.landing, args.output, args.checkpoint, landing_format=args.format)
+        start(spark, args.landing, args.output, args.checkpoint, landing_format=args.format,
+              max_files_per_trigger=args.max_files_per_trigger)
         print(json.dumps({"output": args.output}))
     return 0
 

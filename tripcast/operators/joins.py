@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tripcast.functions.trip_functions import hour_start
 
-# Largest number of weather rows sent to every executor (about 100 bytes each).
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest number of weather rows sent to every executor (about 100 bytes each,
+# so at most about 100 MB); a month of one city's polls is a few thousand.
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 WEATHER_COLUMNS = ("temperature", "humidity", "weather_condition", "weather_category", "wind_speed")
 

@@ -65,19 +65,35 @@ def ingest(
 
 
 def stream_weather_data(
-    spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str, landing_format: str = "table"
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    landing_format: str = "table",
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Bring weather_data at ``output_dir`` up to date with the landing folder."""
+    """Bring weather_data at ``output_dir`` up to date with the landing folder.
+
+    ``max_files_per_trigger`` bounds each micro-batch, so a large backlog is
+    taken in several commits instead of one.
+    """
     use_utc(spark)
-    return ingest(stream_landed_files(spark, landing_dir, landing_format), weather_data, output_dir, checkpoint_dir)
+    landed = stream_landed_files(spark, landing_dir, landing_format, max_files_per_trigger)
+    return ingest(landed, weather_data, output_dir, checkpoint_dir)
 
 
 def stream_dim_weather(
-    spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str, landing_format: str = "table"
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    landing_format: str = "table",
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Bring dim_weather at ``output_dir`` up to date with the landing folder."""
     use_utc(spark)
-    return ingest(stream_landed_files(spark, landing_dir, landing_format), dim_weather, output_dir, checkpoint_dir)
+    landed = stream_landed_files(spark, landing_dir, landing_format, max_files_per_trigger)
+    return ingest(landed, dim_weather, output_dir, checkpoint_dir)
 
 
 def read_ingested(spark: SparkSession, output_dir: str, schema) -> DataFrame:
