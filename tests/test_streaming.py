@@ -91,3 +91,19 @@ def test_bounded_micro_batches(spark, sf001, tmp_dir):
     query = weather_ingest.stream_weather_data(spark, landing, f"{tmp_dir}/out", f"{tmp_dir}/cp", max_files_per_trigger=1)
     assert len(query.recentProgress) >= 4
     assert _rows(spark.read.parquet(f"{tmp_dir}/out")) == _rows(weather.weather_data(files))
+
+
+def test_latest_per_hour_stream_equals_batch(spark, sf001, tmp_dir):
+    from tripcast.operators.warehouse import Warehouse
+
+    files = inputs.weather_files(spark, sf001)
+    landing, cp = f"{tmp_dir}/landing", f"{tmp_dir}/cp"
+    ordered = files.orderBy("landed_at", "file_name")
+    n = files.count()
+    _deliver(ordered.limit(n // 2), landing)
+    wh = Warehouse(spark, f"{tmp_dir}/wh")
+    weather_ingest.stream_weather_latest_per_hour(spark, landing, wh, cp, max_files_per_trigger=1)
+    _deliver(files.subtract(ordered.limit(n // 2)), landing)
+    weather_ingest.stream_weather_latest_per_hour(spark, landing, wh, cp)
+    weather_ingest.stream_weather_latest_per_hour(spark, landing, wh, cp)
+    assert _rows(wh.table("weather_latest_per_hour")) == _rows(weather.weather_latest_per_hour(files))

@@ -165,10 +165,12 @@ class Warehouse:
                 report.rows_loaded = self.append(spec, batch)
             else:
                 kept = current.join(batch.select(*keys), keys, "left_anti")
-                offered, obs = observe_rows(self._conform(spec, batch), f"{spec.name}_merge_{uuid.uuid4().hex[:8]}")
-                merged = self._conform(spec, kept).unionByName(offered)
-                staged, staged_path = self._stage(spec.name, merged)
-                report.rows_loaded = observed_rows(obs)
+                merged = self._conform(spec, kept).withColumn("__offered", F.lit(False)).unionByName(
+                    self._conform(spec, batch).withColumn("__offered", F.lit(True))
+                )
+                flagged, staged_path = self._stage(spec.name, merged)
+                report.rows_loaded = flagged.filter(F.col("__offered")).count()
+                staged = flagged.drop("__offered")
                 if spec.partition_by:
                     self._overwrite_partitions(spec, staged)
                 else:

@@ -72,29 +72,41 @@ def dim_weather_distinct(landed: DataFrame) -> DataFrame:
     return dim_weather(distinct_bodies(landed))
 
 
-def weather_latest_per_hour(landed: DataFrame, city: str | None = None) -> DataFrame:
-    """The latest observation of each calendar hour with the hour's observation count.
+LATEST_MEASURES = ("temperature", "humidity", "wind_speed", "weather_condition", "weather_category", "city")
 
-    Latest means the greatest timestamp, then the file landed last, then the
-    greatest file name. With ``city``, only observations named for that city
-    (exact match) are considered.
+
+def latest_per_hour_from_dim(dim: DataFrame) -> DataFrame:
+    """Per calendar hour, the latest dim_weather row and the hour's row count.
+
+    ``dim`` carries ``landed_at`` and ``file_name``; rows without a timestamp
+    are skipped. Works on batch and streaming frames alike.
     """
-    dim = dim_weather(landed, carry=("landed_at", "file_name")).filter(F.col("timestamp").isNotNull())
-    if city is not None:
-        dim = dim.filter(F.col("city") == F.lit(city))
-    measures = ("temperature", "humidity", "wind_speed", "weather_condition", "weather_category", "city")
-    latest = dim.groupBy(hour_start("timestamp").alias("weather_hour")).agg(
-        F.max(F.struct("timestamp", "landed_at", "file_name", *measures)).alias("__latest"),
+    timed = dim.filter(F.col("timestamp").isNotNull())
+    latest = timed.groupBy(hour_start("timestamp").alias("weather_hour")).agg(
+        F.max(F.struct("timestamp", "landed_at", "file_name", *LATEST_MEASURES)).alias("__latest"),
         F.count(F.lit(1)).alias("observations"),
     )
     return latest.select(
         "weather_hour",
         F.col("__latest.timestamp").alias("timestamp"),
-        *[F.col(f"__latest.{m}").alias(m) for m in measures],
+        *[F.col(f"__latest.{m}").alias(m) for m in LATEST_MEASURES],
         "observations",
     )
 
 
+def weather_latest_per_hour(landed: DataFrame, city: str | None = None) -> DataFrame:
+    """The latest observation of each calendar hour with the hour's observation count.
+
+    Latest means the greatest timestamp, then the file landed last, then the
+    greatest file name. With ``city``, only observations named for that city
+    (exact match) are considered.
+    """
+    dim = dim_weather(landed, carry=("landed_at", "file_name"))
+    if city is not None:
+        dim = dim.filter(F.col("city") == F.lit(city))
+    return latest_per_hour_from_dim(dim)
+
+
 def weather_bad_documents(landed: DataFrame) -> DataFrame:
     """Landed files that give no observation: ``empty``, ``unparseable`` or ``no_dt``."""
     parsed = landed.withColumn(_DOC, wf.parse_document("body"))

@@ -203,6 +203,22 @@ HIGH_VALUE_CUSTOMERS = TableSpec(
     ),
 )
 
+WEATHER_LATEST_PER_HOUR = TableSpec(
+    "weather_latest_per_hour",
+    (
+        ("weather_hour", "TIMESTAMP"),
+        ("timestamp", "TIMESTAMP"),
+        ("temperature", "DOUBLE"),
+        ("humidity", "DOUBLE"),
+        ("wind_speed", "DOUBLE"),
+        ("weather_condition", "STRING"),
+        ("weather_category", "STRING"),
+        ("city", "STRING"),
+        ("observations", "BIGINT"),
+    ),
+    key=("weather_hour",),
+)
+
 REJECTED_TRIPS = TableSpec(
     "rejected_trips",
     tuple((f.name, f.dataType.simpleString().upper()) for f in RAW_TRIP_SCHEMA.fields)

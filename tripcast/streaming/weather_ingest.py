@@ -15,8 +15,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tripcast.plans.weather import dim_weather, weather_data
-from tripcast.schemas import LANDED_WEATHER_SCHEMA
+from tripcast.operators.warehouse import Warehouse
+from tripcast.plans.weather import dim_weather, latest_per_hour_from_dim, weather_data
+from tripcast.schemas import LANDED_WEATHER_SCHEMA, WEATHER_LATEST_PER_HOUR
 from tripcast.session import use_utc
 from tripcast.sources.weather import stream_landing_folder
 
@@ -96,6 +97,42 @@ def stream_dim_weather(
     return ingest(landed, dim_weather, output_dir, checkpoint_dir)
 
 
+def stream_weather_latest_per_hour(
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse: Warehouse,
+    checkpoint_dir: str,
+    landing_format: str = "table",
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep the warehouse table weather_latest_per_hour up to date with the landing folder.
+
+    A streaming aggregation per calendar hour holds the hour's latest
+    observation and its count in the state store; no watermark is set, so a
+    file landing days late still updates its hour (the state is one row per
+    hour). Each micro-batch emits the hours it changed, which replace those
+    hours in the table; replacing by hour is idempotent, so a batch replayed
+    after a failure leaves the same table.
+    """
+    use_utc(spark)
+    landed = stream_landed_files(spark, landing_dir, landing_format, max_files_per_trigger)
+    hourly = latest_per_hour_from_dim(dim_weather(landed, carry=("landed_at", "file_name")))
+    warehouse.ensure(WEATHER_LATEST_PER_HOUR)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        warehouse.keyed_load(WEATHER_LATEST_PER_HOUR, batch, on_conflict="upsert")
+
+    query = (
+        hourly.writeStream.outputMode("update")
+        .foreachBatch(merge)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return query
+
+
 def read_ingested(spark: SparkSession, output_dir: str, schema) -> DataFrame:
     """The committed output of an ingest (the sink log hides uncommitted files)."""
     return spark.read.schema(schema).parquet(output_dir)
