@@ -24,6 +24,7 @@ from tripcast.schemas import (
     TRIP_KEY,
     TRIP_SUMMARY_PER_HOUR,
     WEATHER_DATA,
+    WEATHER_QUARANTINE,
 )
 from tripcast.session import new_run_dir, use_utc
 from tripcast.sources.trips import read_trip_files
@@ -178,7 +179,10 @@ def weather_latest_per_hour(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weather_bad_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    return weather.weather_bad_documents(_landed(spark, source_dir))
+    """Quarantine the landed files that give no observation, by name, and return the table."""
+    wh = _warehouse(spark, "weather_bad_documents")
+    loads.quarantine_weather_files(wh, _landed(spark, source_dir))
+    return wh.table(WEATHER_QUARANTINE.name)
 
 
 def late_weather_files(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from tripcast.schemas import (
     TRIP_SUMMARY_PER_HOUR,
     WAREHOUSE_TABLES,
     WEATHER_DATA,
+    WEATHER_QUARANTINE,
 )
 from tripcast.session import use_utc
 from tripcast.sources.trips import read_parquet_parts, read_trip_file
@@ -126,6 +127,13 @@ def load_dim_weather(wh: Warehouse, landed: DataFrame) -> dict[str, int]:
     return counts
 
 
+def quarantine_weather_files(wh: Warehouse, landed: DataFrame) -> int:
+    """Replace the weather quarantine table with the landed files that give no observation."""
+    rows = wh.full_refresh(WEATHER_QUARANTINE, weather.weather_bad_documents(landed))
+    log.info("weather quarantine: %d files", rows)
+    return rows
+
+
 def build_weather_tables(wh: Warehouse, landed: DataFrame) -> dict[str, int]:
     """Rebuild weather_data and dim_weather from the landed files."""
     rows = load_weather_data(wh, landed)

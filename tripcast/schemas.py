@@ -219,6 +219,16 @@ WEATHER_LATEST_PER_HOUR = TableSpec(
     key=("weather_hour",),
 )
 
+WEATHER_QUARANTINE = TableSpec(
+    "weather_quarantine",
+    (
+        ("file_name", "STRING"),
+        ("landed_at", "TIMESTAMP"),
+        ("problem", "STRING"),
+    ),
+    key=("file_name",),
+)
+
 REJECTED_TRIPS = TableSpec(
     "rejected_trips",
     tuple((f.name, f.dataType.simpleString().upper()) for f in RAW_TRIP_SCHEMA.fields)
@@ -234,4 +244,5 @@ WAREHOUSE_TABLES = (
     TRIP_SUMMARY_PER_HOUR,
     HIGH_VALUE_CUSTOMERS,
     REJECTED_TRIPS,
+    WEATHER_QUARANTINE,
 )
