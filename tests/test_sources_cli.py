@@ -36,3 +36,16 @@ def test_cli_clean_trips(spark, sf001, tmp_dir, capsys):
     assert main(["clean-trips", "--input_path", inputs.trip_file_path(sf001), "--output_path", f"{tmp_dir}/out"]) == 0
     printed = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert printed["processed_rows"] == spark.read.parquet(f"{tmp_dir}/out").count() > 0
+
+
+def test_shuffle_partitions_are_only_raised(spark, sf01):
+    from tripcast.session import input_bytes, size_shuffles
+
+    path = inputs.trip_file_path(sf01)
+    assert input_bytes(spark, [path]) > 0
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert size_shuffles(spark, [path]) == int(before)
+        assert size_shuffles(spark, [path], target_bytes=1024) > int(before)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -26,7 +26,7 @@ from tripcast.schemas import (
     WEATHER_DATA,
     WEATHER_QUARANTINE,
 )
-from tripcast.session import use_utc
+from tripcast.session import size_shuffles, use_utc
 from tripcast.sources.trips import read_parquet_parts, read_trip_file
 from tripcast.sources.weather import read_landing_table
 
@@ -177,6 +177,7 @@ def refresh_warehouse(
     trip_enriched and both summaries, which need the weather tables complete.
     """
     use_utc(spark)
+    size_shuffles(spark, [trip_file])
     wh = Warehouse(spark, warehouse_root, database)
     wh.ensure_all(WAREHOUSE_TABLES)
     processed_dir = processed_dir or f"{wh.root}/processed_trips"

@@ -6,6 +6,7 @@ seconds; both are interpreted in UTC, so the jobs pin the session time zone.
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
@@ -62,3 +63,35 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/tripcast/{job}-{uuid.uuid4().hex[:12]}"
+
+
+# Bytes of shuffle data per task the partition count aims at, and how much
+# larger rows are in a shuffle than in compressed Parquet.
+TARGET_SHUFFLE_PARTITION_BYTES = 256 * 1024 * 1024
+PARQUET_EXPANSION = 3
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the files under ``paths``, from the file system's metadata."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        total += p.getFileSystem(conf).getContentSummary(p).getLength()
+    return int(total)
+
+
+def size_shuffles(spark: SparkSession, paths: list[str], target_bytes: int = TARGET_SHUFFLE_PARTITION_BYTES) -> int:
+    """Raise the shuffle partition count so a shuffle of the inputs fits tasks of ``target_bytes``.
+
+    Adaptive execution merges partitions that turn out small, but it does not
+    split ordinary ones, so the starting count must cover the largest shuffle.
+    The count is only ever raised. Returns the count in effect.
+    """
+    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = math.ceil(input_bytes(spark, paths) * PARQUET_EXPANSION / target_bytes)
+    if wanted > current:
+        spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+        return wanted
+    return current
