@@ -93,3 +93,36 @@ def test_all_files_fact_has_each_key_once(spark, sf01):
     keys = both.select("VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime").distinct().count()
     assert fact.count() == keys
     assert fact.groupBy("VendorID", "pickup_time", "dropoff_time").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_hot_key_holding_a_third_of_rows(spark):
+    from pyspark.sql import functions as F
+
+    from tripcast.schemas import RAW_TRIP_SCHEMA
+
+    # Made-up rows: one key repeated in many versions next to ordinary trips.
+    def rows(vendor, shift_seconds):
+        ids = spark.range(0, 30000)
+        pickup = F.lit("2031-01-03 18:00:00").cast("timestamp_ntz") + F.make_interval(secs=shift_seconds)
+        values = {
+            "VendorID": F.lit(vendor).cast("long"),
+            "tpep_pickup_datetime": pickup,
+            "tpep_dropoff_datetime": pickup + F.make_interval(mins=F.lit(20)),
+            "passenger_count": F.lit(1.0),
+            "trip_distance": F.lit(3.0),
+            "PULocationID": F.lit(132).cast("long"),
+            "DOLocationID": F.lit(1).cast("long"),
+            "payment_type": F.lit(1).cast("long"),
+            "fare_amount": F.lit(20.0),
+            "tip_amount": F.col("id") % 997 / 100,
+            "total_amount": F.lit(20.0) + F.col("id") % 997 / 100,
+        }
+        return ids.select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in RAW_TRIP_SCHEMA.fields])
+
+    hot = rows(1, F.lit(0))
+    raw = hot.unionByName(rows(1, F.col("id") + 1)).unionByName(rows(2, F.col("id") + 1))
+    fact = trip_plans.fact_taxi_trips(raw)
+    assert fact.count() == 1 + 2 * 30000
+    first = fact.filter((F.col("VendorID") == 1) & (F.col("pickup_time") == F.lit("2031-01-03 18:00:00").cast("timestamp")))
+    got = first.collect()
+    assert len(got) == 1 and got[0].tip_percent == round(9.96 / 20 * 100, 2)
