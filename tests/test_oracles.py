@@ -55,6 +55,7 @@ JOBS = {
     "trips_by_pickup_month": jobs.trips_by_pickup_month,
     "trip_key_violations": jobs.trip_key_violations,
     "resend_diff": jobs.resend_diff,
+    "resend_corrections": jobs.resend_corrections,
     "ingest_row_counts": jobs.ingest_row_counts,
     "refresh_warehouse": jobs.refresh_warehouse,
 }

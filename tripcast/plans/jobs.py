@@ -351,6 +351,10 @@ def resend_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.resend_diff(inputs.trip_records(spark, source_dir), inputs.trip_resends(spark, source_dir))
 
 
+def resend_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.resend_corrections(inputs.trip_records(spark, source_dir), inputs.trip_resends(spark, source_dir))
+
+
 def ingest_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows at each stage of the trip and weather loads, each over the whole input."""
     raw = inputs.trip_records(spark, source_dir)

@@ -202,13 +202,9 @@ def resend_diff(records: DataFrame, resends: DataFrame) -> DataFrame:
     """
     columns = [c for c in RAW_TRIP_SCHEMA.fieldNames() if c in resends.columns and c in records.columns]
     # A resent key can only match monthly rows picked up on the same date; the
-    # dates of a delivery are few (bounded by the calendar), so they are
-    # broadcast and the monthly rows of other dates never reach the shuffle.
-    # (at most 366 dates per year the pickups span).
-    dates = resends.select(F.to_date("tpep_pickup_datetime").alias("__date")).distinct()
-    records = records.join(
-        F.broadcast(dates), F.to_date(records["tpep_pickup_datetime"]).eqNullSafe(F.col("__date")), "left_semi"
-    )
+    # dates of a delivery are few (at most 366 per year the pickups span), so
+    # they are broadcast and monthly rows of other dates never reach the shuffle.
+    records = _resend_dates_only(records, resends)
     tagged = records.select(*columns, F.lit(0).alias("__resend")).unionByName(
         resends.select(*columns, F.lit(1).alias("__resend"))
     )
@@ -229,3 +225,45 @@ def resend_diff(records: DataFrame, resends: DataFrame) -> DataFrame:
     return per_key.filter(F.col("resend_rows") > 0).select(
         *TRIP_KEY, F.col("resend_rows").cast("long"), status.alias("status")
     )
+
+
+def _resend_dates_only(records: DataFrame, resends: DataFrame) -> DataFrame:
+    """Monthly rows picked up on a date the re-delivery covers (a broadcast of its few dates)."""
+    dates = resends.select(F.to_date("tpep_pickup_datetime").alias("__date")).distinct()
+    return records.join(
+        F.broadcast(dates), F.to_date(records["tpep_pickup_datetime"]).eqNullSafe(F.col("__date")), "left_semi"
+    )
+
+
+def resend_corrections(records: DataFrame, resends: DataFrame) -> DataFrame:
+    """For each changed key of the re-delivery, the columns it amends.
+
+    A column is amended when a resent row holds a value in it (NULL and NaN
+    included) that no monthly row of the same key holds. Values are compared
+    per (key, column, value) after unpivoting both files, so the work is
+    aggregations only; the set of amended names per key is bounded by the
+    number of columns.
+    """
+    columns = [c for c in RAW_TRIP_SCHEMA.fieldNames() if c in resends.columns and c in records.columns]
+    values = [c for c in columns if c not in TRIP_KEY]
+    # Only monthly rows of resent keys can be compared; keeping just those
+    # shuffles the monthly rows once instead of unpivoting all of them.
+    scoped = _resend_dates_only(records, resends).join(resends.select(*TRIP_KEY).distinct(), list(TRIP_KEY), "left_semi")
+    tagged = scoped.select(*columns, F.lit(0).alias("__resend")).unionByName(
+        resends.select(*columns, F.lit(1).alias("__resend"))
+    )
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in values])
+    unpivoted = tagged.select(*TRIP_KEY, "__resend", F.explode(cells).alias("__cell")).select(
+        *TRIP_KEY, "__resend", F.col("__cell.column").alias("column"), F.col("__cell.value").alias("value")
+    )
+    per_value = unpivoted.groupBy(*TRIP_KEY, "column", "value").agg(
+        F.max("__resend").alias("__in_resend"), F.max(1 - F.col("__resend")).alias("__in_records")
+    )
+    amended = F.when((F.col("__in_resend") == 1) & (F.col("__in_records") == 0), F.col("column"))
+    per_key = per_value.groupBy(*TRIP_KEY).agg(
+        F.max("__in_records").alias("__key_in_records"),
+        F.max("__in_resend").alias("__key_in_resend"),
+        F.array_sort(F.collect_set(amended)).alias("__amended"),
+    )
+    changed = per_key.filter((F.col("__key_in_records") == 1) & (F.col("__key_in_resend") == 1) & (F.size("__amended") > 0))
+    return changed.select(*TRIP_KEY, F.array_join("__amended", ",").alias("changed_columns"))
