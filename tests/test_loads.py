@@ -163,3 +163,16 @@ def test_csv_export_matches_python_formatting(spark, sf01):
 
     expected = {",".join(field(getattr(r, c)) for c in exports.EXPORT_COLUMNS) for r in taxi.collect()}
     assert lines == expected
+
+
+def test_full_refresh_replaces_every_partition_whatever_the_session_mode(spark, tmp_dir):
+    wh = Warehouse(spark, tmp_dir)
+    first = trip_plans.taxi_data_batch(trip_plans.clean_trips(trips(spark, MONTHLY + LATE)))
+    wh.full_refresh(TAXI_DATA, first)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        wh.full_refresh(TAXI_DATA, trip_plans.taxi_data_batch(trip_plans.clean_trips(trips(spark, MONTHLY))))
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert wh.table("taxi_data").count() == 2
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "STATIC"

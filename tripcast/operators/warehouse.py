@@ -117,12 +117,27 @@ class Warehouse:
         return out.hint("rebalance", *spec.partition_by) if spec.partition_by else out
 
     def full_refresh(self, spec: TableSpec, df: DataFrame) -> int:
-        """Replace the table's content, keeping its definition; returns rows written."""
+        """Replace the table's whole content, keeping its definition; returns rows written."""
         self.ensure(spec)
         out, obs = observe_rows(self._for_write(spec, df), f"{spec.name}_refresh_{uuid.uuid4().hex[:8]}")
-        out.write.insertInto(self.qualified(spec.name), overwrite=True)
+        self._overwrite(spec, out, "static")
         return observed_rows(obs)
 
+    def _overwrite(self, spec: TableSpec, df: DataFrame, mode: str) -> None:
+        """Overwrite the table with ``df``: ``static`` replaces everything, ``dynamic``
+        only the partitions present in ``df``. The mode is set for this write only,
+        whatever the session's default."""
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(key, None)
+        self.spark.conf.set(key, mode)
+        try:
+            df.write.insertInto(self.qualified(spec.name), overwrite=True)
+        finally:
+            if previous is None:
+                self.spark.conf.unset(key)
+            else:
+                self.spark.conf.set(key, previous)
+
     def append(self, spec: TableSpec, df: DataFrame) -> int:
         """Add rows to the table; returns rows written."""
         self.ensure(spec)
@@ -199,16 +214,7 @@ class Warehouse:
 
     def _overwrite_partitions(self, spec: TableSpec, df: DataFrame) -> None:
         """Replace only the partitions present in ``df``."""
-        key = "spark.sql.sources.partitionOverwriteMode"
-        previous = self.spark.conf.get(key, None)
-        self.spark.conf.set(key, "dynamic")
-        try:
-            self._for_write(spec, df).write.insertInto(self.qualified(spec.name), overwrite=True)
-        finally:
-            if previous is None:
-                self.spark.conf.unset(key)
-            else:
-                self.spark.conf.set(key, previous)
+        self._overwrite(spec, self._for_write(spec, df), "dynamic")
 
     def _stage(self, name: str, df: DataFrame) -> tuple[DataFrame, str]:
         """Write a frame to a staging folder of this warehouse and read it back.
