@@ -170,10 +170,12 @@ def dim_weather(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_weather_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
+    """dim_weather with identical document texts counted once."""
     return weather.dim_weather_distinct(_landed(spark, source_dir))
 
 
 def weather_latest_per_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest observation of every calendar hour, with the hour's observation count."""
     return weather.weather_latest_per_hour(_landed(spark, source_dir))
 
 
@@ -185,14 +187,17 @@ def weather_bad_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_weather_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weather files that landed more than an hour after their observation time."""
     return weather.late_weather_files(_landed(spark, source_dir))
 
 
 def weather_observations_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observations per city name, exposing documents of other cities."""
     return weather.weather_observations_by_city(weather.dim_weather(_landed(spark, source_dir)))
 
 
 def weather_field_profile_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every field path of the landed documents with the documents holding it and its value kind."""
     return weather_field_profile(_landed(spark, source_dir))
 
 
@@ -209,6 +214,7 @@ def trip_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def trip_enriched_latest_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every trip once, with the latest observation of its pickup hour."""
     return _enriched_latest(spark, source_dir)
 
 
@@ -222,6 +228,7 @@ def trip_summary_per_hour(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def trip_summary_per_hour_latest_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly trip summary, each trip once, labelled by the hour's latest category."""
     return marts.trip_summary_per_hour_latest_weather(_enriched_latest(spark, source_dir))
 
 
@@ -233,10 +240,12 @@ def high_value_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def tips_by_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tip statistics of joined trips per payment label, before any threshold."""
     return marts.tips_by_payment_type(_enriched(spark, source_dir))
 
 
 def weather_hour_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observations and trips for every hour of the file month, empty hours included."""
     landed = _landed(spark, source_dir)
     return marts.weather_hour_coverage(spark, _fact_times(spark, source_dir), weather.dim_weather(landed), inputs.FILE_MONTH)
 
@@ -258,50 +267,62 @@ def trip_summary_per_hour_service_city(spark: SparkSession, source_dir: str) ->
 
 
 def duration_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and share of all trips per duration band."""
     return reports.duration_distribution(_fact_times(spark, source_dir))
 
 
 def tip_by_duration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean tip percent per duration band."""
     return reports.tip_by_duration(_fact(spark, source_dir))
 
 
 def busiest_pickup_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours of the day ranked by pickups."""
     return reports.busiest_pickup_hours(_fact_times(spark, source_dir))
 
 
 def busiest_pickup_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten busiest pickup zones with their share of all trips."""
     return reports.busiest_pickup_zones(_fact(spark, source_dir))
 
 
 def tip_by_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and mean tip percent per distance band."""
     return reports.tip_by_distance(_fact(spark, source_dir))
 
 
 def daily_trip_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, mean duration and mean tip percent per pickup date."""
     return reports.daily_trip_summary(_fact(spark, source_dir))
 
 
 def hour_of_week_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and mean duration per weekday and hour of day."""
     return reports.hour_of_week_demand(_fact_times(spark, source_dir))
 
 
 def zone_hourly_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and mean tip percent per pickup zone and calendar hour."""
     return reports.zone_hourly_demand(_fact(spark, source_dir))
 
 
 def zone_pair_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, mean duration and mean tip percent per pickup and drop-off zone pair."""
     return reports.zone_pair_flows(_fact(spark, source_dir))
 
 
 def trip_duration_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate trip duration percentiles over all fact trips."""
     return reports.trip_duration_percentiles(_fact_times(spark, source_dir))
 
 
 def preview_fact_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first ten fact rows in key order."""
     return reports.preview_fact_trips(_fact(spark, source_dir))
 
 
 def distance_tip_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlation of distance and tip percent over deduplicated trips."""
     return reports.distance_tip_correlation(trips.fact_survivors(inputs.trip_records(spark, source_dir)))
 
 
@@ -309,26 +330,32 @@ def distance_tip_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def peak_hour_temperature(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean temperature in the busiest pickup hour of the day."""
     return reports.peak_hour_temperature(_enriched(spark, source_dir))
 
 
 def trips_by_weather_and_wind(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Joined trips per weather group and wind band."""
     return reports.trips_by_weather_and_wind(_enriched(spark, source_dir))
 
 
 def behaviour_by_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, mean duration and mean tip percent per weather group."""
     return reports.behaviour_by_weather(_enriched(spark, source_dir))
 
 
 def zone_weather_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and mean tip percent per pickup zone and weather group, each trip once."""
     return reports.zone_weather_demand(_enriched_latest(spark, source_dir))
 
 
 def tip_by_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean tip percent per weather group."""
     return reports.tip_by_weather(_enriched(spark, source_dir))
 
 
 def tip_percent_percentiles_by_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of tip percent per weather category."""
     return reports.tip_percent_percentiles_by_weather(_enriched(spark, source_dir))
 
 
@@ -336,22 +363,27 @@ def tip_percent_percentiles_by_weather(spark: SparkSession, source_dir: str) ->
 
 
 def high_value_trips_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per hour of day, loaded trips charging more than 50 and the mean charge."""
     return reports.high_value_trips_by_hour(_taxi_data_rows(spark, source_dir))
 
 
 def trips_by_pickup_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows per pickup month, flagging the month the file covers."""
     return reports.trips_by_pickup_month(inputs.trip_records(spark, source_dir), inputs.FILE_MONTH)
 
 
 def trip_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip keys that repeat or hold a NULL, with their distinct row versions."""
     return reports.trip_key_violations(inputs.trip_records(spark, source_dir))
 
 
 def resend_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each key of the late file as new, a plain repeat or changed."""
     return reports.resend_diff(inputs.trip_records(spark, source_dir), inputs.trip_resends(spark, source_dir))
 
 
 def resend_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each changed key of the late file, the columns it amends."""
     return reports.resend_corrections(inputs.trip_records(spark, source_dir), inputs.trip_resends(spark, source_dir))
 
 
