@@ -11,6 +11,7 @@ from tests.builders import landed, trips
 from tripcast.operators.checks import DataCheckError, check_key_not_null
 from tripcast.plans import marts, trips as trip_plans, weather
 
+# Made-up trips and weather documents for the test; the last document is cut off on purpose.
 EDGE_TRIPS = [
     (1, "2023-01-01 10:05:00", "2023-01-01 10:20:00", 1, 2.0, 10, 2, 12, 1),
     (1, "2023-01-01 10:05:00", "2023-01-01 10:20:00", 1, 2.0, 10, 1, 11, 1),
@@ -125,6 +126,7 @@ def test_dim_weather_rows(docs):
 
 
 def test_weather_parsing_details(spark):
+    # Made-up bodies for the test: blank, trailing text, truncated and non-object documents.
     bodies = [
         "",
         "  \n ",
@@ -181,6 +183,7 @@ def test_high_value_thresholds_are_strict(spark):
 
 
 def test_latest_weather_per_hour_breaks_ties_by_landing(spark):
+    # Made-up documents for the test.
     same = '{"dt": 1672567200, "weather": [{"main": "Clear"}]}'
     other = '{"dt": 1672567200, "weather": [{"main": "Rain"}]}'
     rows = weather.weather_latest_per_hour(landed(spark, [other, same])).collect()

@@ -14,6 +14,7 @@ KEY = ("VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime")
 
 
 def _batch(spark, rnd, batch_no):
+    """A made-up batch of loaded trips for the test."""
     keys = rnd.sample(range(12), rnd.randrange(0, 6))
     rows = []
     for k in keys:

@@ -11,6 +11,7 @@ from tripcast.operators.warehouse import Warehouse
 from tripcast.plans import exports, inputs, jobs, loads, trips as trip_plans
 from tripcast.schemas import TAXI_DATA, TRIP_KEY
 
+# Made-up trips for the test: a monthly file and a late file sharing one key.
 MONTHLY = [
     (1, "2031-01-05 10:00:00", "2031-01-05 10:10:00", 1, 1.0, 10, 1, 11, 1),
     (1, "2031-01-05 11:00:00", "2031-01-05 11:10:00", 2, 3.0, 20, 2, 22, 1),

@@ -65,8 +65,7 @@ ORDERED = {"trip_summary_per_hour", "weather_outages"}
 
 
 def test_every_statement_has_a_job():
-    missing = set(statements()) - set(JOBS) - {"stream_weather_data", "stream_dim_weather", "stream_weather_latest_per_hour"}
-    assert not missing
+    assert not set(statements()) - set(JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))

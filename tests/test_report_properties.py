@@ -105,6 +105,7 @@ def test_weather_field_profile_matches_python_walk(spark, sf001):
 def test_field_profile_kinds(spark):
     from tests.builders import landed
 
+    # Made-up documents for the test.
     docs = landed(spark, ['{"a": 1, "b": [1, 2.5], "c": null, "d": {"e": true}}', '{"a": "x", "b": [], "c": null}'])
     got = {r.field_path: (r.files, r.kind) for r in weather_field_profile(docs).collect()}
     assert got == {"a": (2, "mixed"), "b": (2, "array"), "b[]": (1, "number"), "c": (0, "null"),

@@ -12,6 +12,7 @@ from tripcast.sources.weather import read_json_documents, read_json_documents_in
 
 
 def test_declared_json_reader(spark, tmp_dir):
+    # Made-up files for the test; the second is cut off on purpose.
     with open(f"{tmp_dir}/weather_1.json", "w") as f:
         json.dump({"dt": 1672567200, "main": {"temp": 20.87, "feels_like": 20.1}, "name": "Port Velar"}, f, indent=2)
     with open(f"{tmp_dir}/weather_2.json", "w") as f:

@@ -49,6 +49,7 @@ def test_dim_weather_stream_equals_batch(spark, sf001, tmp_dir):
 def test_json_landing_folder(spark, tmp_dir):
     landing = f"{tmp_dir}/landing"
     os.makedirs(landing)
+    # Made-up documents for the test.
     docs = [{"dt": 1924971631 + 1200 * i, "main": {"temp": 1.5 + i, "humidity": 70, "pressure": 1020},
              "weather": [{"main": "Clear"}], "name": "Port Velar"} for i in range(3)]
     for i, d in enumerate(docs[:2]):
@@ -65,6 +66,7 @@ def test_json_landing_folder(spark, tmp_dir):
 
 
 def test_landing_rows_from_hand_built_files(spark, tmp_dir):
+    # Made-up files for the test: one good, one empty, one cut off.
     files = landed(spark, ['{"dt": 1672567200, "weather": [{"main": "Clear"}]}', "", '{"dt": 5'])
     assert files.schema == LANDED_WEATHER_SCHEMA
     files.write.parquet(f"{tmp_dir}/landing")
@@ -76,6 +78,7 @@ def test_landing_rows_from_hand_built_files(spark, tmp_dir):
 def test_batch_json_landing_folder(spark, tmp_dir):
     from tripcast.sources.weather import read_landing_folder
 
+    # A made-up landed file and an unrelated file for the test.
     with open(f"{tmp_dir}/weather_a.json", "w") as f:
         json.dump({"dt": 1672567200, "weather": [{"main": "Rain"}]}, f, indent=2)
     with open(f"{tmp_dir}/notes.txt", "w") as f:

@@ -33,6 +33,7 @@ def _tip_percent(tip, fare):
 
 
 def _random_rows(seed: int, n: int):
+    """Made-up trips for the test, with repeated keys, NULLs and NaNs."""
     rnd = random.Random(seed)
     amounts = [None, float("nan"), 0.0, -5.0, 10.0, 12.5, 12.5, 20.0]
     rows = []
