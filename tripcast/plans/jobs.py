@@ -54,6 +54,13 @@ def _enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.trip_enriched(_fact(spark, source_dir), weather.dim_weather(landed), weather_row_bound=bound)
 
 
+def _enriched_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Joined trips with only the key-derived trip columns, for reports that need no survivor."""
+    landed = _landed(spark, source_dir)
+    bound = landed.count()
+    return marts.trip_enriched(_fact_times(spark, source_dir), weather.dim_weather(landed), weather_row_bound=bound)
+
+
 def _enriched_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     landed = _landed(spark, source_dir)
     bound = landed.count()
@@ -331,12 +338,12 @@ def distance_tip_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def peak_hour_temperature(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean temperature in the busiest pickup hour of the day."""
-    return reports.peak_hour_temperature(_enriched(spark, source_dir))
+    return reports.peak_hour_temperature(_enriched_times(spark, source_dir))
 
 
 def trips_by_weather_and_wind(spark: SparkSession, source_dir: str) -> DataFrame:
     """Joined trips per weather group and wind band."""
-    return reports.trips_by_weather_and_wind(_enriched(spark, source_dir))
+    return reports.trips_by_weather_and_wind(_enriched_times(spark, source_dir))
 
 
 def behaviour_by_weather(spark: SparkSession, source_dir: str) -> DataFrame:
