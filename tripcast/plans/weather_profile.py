@@ -62,9 +62,13 @@ def _children(level: DataFrame) -> DataFrame:
 
 def field_values(landed: DataFrame) -> DataFrame:
     """One row per value at every path of every document: doc_id, path, kind."""
-    docs = landed.filter(is_one_json_object("body")).select(
+    parsed = landed.filter(is_one_json_object("body")).select(
         F.col("file_name").alias("doc_id"), F.lit("").alias("path"), F.try_parse_json("body").alias("value")
     )
+    # One exchange of the parsed documents, reused by every level of the walk:
+    # the text is parsed once and the levels run over spread partitions, which
+    # adaptive execution sizes to the data.
+    docs = parsed.repartition("doc_id")
     merged = docs.agg(F.schema_of_variant_agg("value").alias("schema")).first()["schema"]
     depth = nesting_depth(merged or "")
     levels, current = [], docs
