@@ -48,3 +48,14 @@ def test_weather_is_broadcast_only_within_bound(spark, sf01):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" not in unbounded and "SortMergeJoin" in unbounded
+
+
+def test_key_only_reports_use_hash_aggregation(spark, sf01):
+    p = plan(jobs.hour_of_week_demand(spark, sf01))
+    assert "SortAggregate" not in p and "HashAggregate" in p
+
+
+def test_weather_profile_reuses_the_parsed_documents(spark, sf001):
+    df = jobs.weather_field_profile_report(spark, sf001)
+    df.collect()
+    assert "ReusedExchange" in plan(df)
