@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripcast.llm.staging import in_small_batches
+
 UNKNOWN = "und"
 FEATURES = 1 << 12  # buckets that three-byte sequences are hashed to
 ROWS_AT_ONCE = 256
@@ -121,4 +123,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return known.value.predict(list(texts))
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "score", "rejected")]
-    return docs.select(*kept, nearest("text").alias("nearest")).select(*kept, "nearest.*")
+    return in_small_batches(docs).select(*kept, nearest("text").alias("nearest")).select(*kept, "nearest.*")

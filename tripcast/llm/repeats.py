@@ -13,7 +13,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.llm.staging import staged
+from tripcast.llm.staging import in_small_batches, staged
 
 BLOCK_BYTES = 4 << 20
 BUCKET_BYTES = 64 << 20
@@ -97,7 +97,7 @@ def into_blocks(docs: DataFrame) -> DataFrame:
         if ids:
             yield block()
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(gather, BLOCKS)
+    return in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(gather, BLOCKS)
 
 
 def with_repeated(blocks: DataFrame, prints: Callable[[pd.Series], tuple[np.ndarray, np.ndarray]], buckets: int, width: int) -> DataFrame:

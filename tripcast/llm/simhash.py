@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.llm.staging import staged
+from tripcast.llm.staging import in_small_batches, staged
 
 LOWER = bytes(b | 32 if 65 <= b <= 90 else b for b in range(256))
 AT_ONCE = 1 << 16  # shingles whose bits are counted together
@@ -19,7 +19,7 @@ AT_ONCE = 1 << 16  # shingles whose bits are counted together
 STRETCHES = ((0, 22), (22, 21), (43, 21))
 REACH = 5
 SEGMENT_ROWS = 400_000
-PAIRS_AT_ONCE = 4_000_000
+PAIRS_AT_ONCE = 500_000
 
 
 def simhash(text: str | None, words: int = 4) -> int:
@@ -154,7 +154,7 @@ def near_copies(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame
         for rows in batches:
             yield anchors(rows["print"].to_numpy())
 
-    marked = staged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), fingerprints("text").alias("print")), "fingerprints")
+    marked = staged(in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), fingerprints("text").alias("print")), "fingerprints")
     groups = staged(marked.groupBy("print").agg(F.min("doc_id").alias("least_id")), "fingerprint-groups")
     segments = groups.count() * 45 // SEGMENT_ROWS + 1
     near = groups.select("print").mapInPandas(spread, "anchor long, print long, home boolean")

@@ -18,6 +18,14 @@ def fresh_dir(spark, job: str) -> str:
     return path
 
 
+def in_small_batches(df: DataFrame, rows: int = 1000) -> DataFrame:
+    """Let the session hand Python at most ``rows`` rows at a time, as texts can be long; returns ``df``."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(df.sparkSession.conf.get(setting)) <= rows:
+        df.sparkSession.conf.set(setting, str(rows))
+    return df
+
+
 def staged(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once as Parquet and read it back.
 

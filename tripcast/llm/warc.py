@@ -13,7 +13,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.llm.staging import fresh_dir, staged
+from tripcast.llm.staging import fresh_dir, in_small_batches, staged
 
 CHUNK = 1 << 20
 IDS = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # the standard name space for URLs
@@ -134,7 +134,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, most_byt
             out.close()
         yield pa.RecordBatch.from_pydict({"path": pa.array(paths, pa.string())})
 
-    return staged(with_first_copies(pages, least_bytes).mapInArrow(write, "path string"), "archives")
+    return staged(with_first_copies(in_small_batches(pages), least_bytes).mapInArrow(write, "path string"), "archives")
 
 
 def read_archives(paths: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
