@@ -68,7 +68,8 @@ def find_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     groups = seen.groupBy("digest").agg(F.count("*").alias("group_size"), best.alias("best"))
     new = groups.hint("merge").join(index.table(), "digest", "left_anti")
     index.append(staged(new.select("digest", F.col("best.doc_id").alias("keep_id"), F.col("best.line").alias("keep_line"), F.lit(batch).alias("batch")), "digests-new"))
-    known = seen.groupBy("digest").agg(F.count("*").alias("group_size")).join(index.table(), "digest")
+    # Written first, so that the last join has plain shuffles on both sides, which can be split.
+    known = staged(seen.groupBy("digest").agg(F.count("*").alias("group_size")).join(index.table(), "digest"), "digests-known")
     return seen.join(known, "digest").select(
         "doc_id", "keep_id", "group_size",
         ((F.col("batch") == batch) & (F.col("line") == F.col("keep_line"))).alias("kept"),
