@@ -67,8 +67,8 @@ def text_copies(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, learnt from four fifths of the labelled ones."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "lang", (fold(5) == 0).alias("held_out"))
-    learnt = docs.where("NOT held_out")
-    model = fit_toxicity(learnt.join(table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id"), learnt)
+    labels = table(spark, folder, "labels").where(fold(5) != 0)
+    model = fit_toxicity(docs.where("NOT held_out"), labels)
     return score_toxicity(docs.select("doc_id", "held_out", "text"), model).drop("text")
 
 
