@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import landed, trips
 from tripcast.operators.checks import DataCheckError, check_key_not_null
-from tripcast.plans import marts, trips as trip_plans, weather
+from tripcast.plans import marts, reports, trips as trip_plans, weather
 
 # Made-up trips and weather documents for the test; the last document is cut off on purpose.
 EDGE_TRIPS = [
@@ -149,6 +149,35 @@ def test_weather_parsing_details(spark):
     assert dim[0].weather_condition is None and dim[0].weather_category == "Autre"
 
 
+def test_only_one_strict_json_object_gives_an_observation(spark):
+    # Made-up bodies for the test: content after the object, loose JSON, and times beyond any calendar.
+    bodies = ['{"dt": 10}', '{"dt": 10}] junk', '{"dt": 10}} junk', '{"dt": 10}, {"dt": 11}', "{'dt': 10}", '{"dt": NaN}',
+              '{"dt": 1924971631000000, "name": "a"}', '{"dt": 9223372036854775807, "name": "a"}']
+    files = landed(spark, bodies)
+    rows = weather.weather_data(files).collect()
+    assert [r.timestamp is not None for r in rows] == [True] + [False] * 7
+    assert [r.city for r in rows] == [None] * 6 + ["a"] * 2
+    bad = {r.file_name[8:12]: r.problem for r in weather.weather_bad_documents(files).collect()}
+    assert bad == {f"{i:04d}": "unparseable" for i in range(1, 6)}
+    assert weather.late_weather_files(files).count() == 1
+    assert weather.dim_weather(files).count() == 8
+
+
+def test_correlation_of_a_constant_is_null(spark):
+    same = [(1, f"2031-01-01 10:{m}:00", "2031-01-01 11:00:00", 1, 2.0, 10, m - 9, 12, 1) for m in range(10, 14)]
+    row = reports.distance_tip_correlation(trip_plans.fact_survivors(trips(spark, same))).first()
+    assert (row.pair_count, row.correlation) == (4, None)
+
+
+def test_corrections_name_every_changed_key(spark):
+    # Made-up deliveries: a negative zero, a row that mixes two monthly rows, and a new tip.
+    key = lambda m: (1, f"2031-01-01 10:{m}:00", "2031-01-01 11:00:00", 1, 2.0)
+    monthly = trips(spark, [(*key(10), 10, -0.0, 12, 1), (*key(20), 10, 1, 12, 1), (*key(20), 20, 2, 12, 1), (*key(30), 10, 1, 12, 1)])
+    late = trips(spark, [(*key(10), 10, 0.0, 12, 1), (*key(20), 10, 2, 12, 1), (*key(30), 10, 5, 12, 1)])
+    found = {r.tpep_pickup_datetime.minute: r.changed_columns for r in reports.resend_corrections(monthly, late).collect()}
+    assert found == {20: "", 30: "tip_amount"}
+
+
 def test_trip_enriched_fans_out_and_keeps_unmatched(raw, docs):
     fact = trip_plans.fact_taxi_trips(raw)
     enriched = marts.trip_enriched(fact, weather.dim_weather(docs), weather_row_bound=5)

@@ -89,6 +89,68 @@ def test_long_city_is_rejected(spark, tmp_dir):
     assert wh.table("weather_data").count() == 1
 
 
+def test_rejected_refresh_keeps_the_old_rows(spark, tmp_dir):
+    from tripcast.schemas import WEATHER_DATA
+
+    wh = Warehouse(spark, tmp_dir)
+    row = spark.createDataFrame([(None, 1.0, 2.0, 3.0, "y")], "timestamp timestamp, temperature double, humidity double, pressure double, city string")
+    wh.full_refresh(WEATHER_DATA, row)
+    with pytest.raises(Exception, match="(?i)length|exceeds"):
+        wh.full_refresh(WEATHER_DATA, row.withColumn("city", F.lit("x" * 51)))
+    assert [r.city for r in wh.table("weather_data").collect()] == ["y"]
+    reopened = Warehouse(spark, tmp_dir)
+    reopened.ensure(WEATHER_DATA)
+    assert [r.city for r in reopened.table("weather_data").collect()] == ["y"]
+
+
+def test_null_key_is_refused(spark, tmp_dir):
+    wh = Warehouse(spark, tmp_dir)
+    batch = trip_plans.clean_trips(trips(spark, MONTHLY)).withColumn("VendorID", F.lit(None).cast("long"))
+    with pytest.raises(DataCheckError, match="NULL key"):
+        loads.load_taxi_data(wh, batch, "skip")
+    with pytest.raises(DataCheckError, match="NULL key"):
+        loads.build_fact_table(wh, trips(spark, MONTHLY).withColumn("VendorID", F.lit(None).cast("long")))
+
+
+def test_relative_root_is_found_again(spark, sf001, tmp_dir):
+    import os
+
+    relative = os.path.relpath(f"{tmp_dir}/wh")
+    counts = [
+        loads.refresh_warehouse(spark, inputs.trip_file_path(sf001), inputs.weather_landing_path(sf001), relative)[1].row_counts
+        for _ in range(2)
+    ]
+    assert counts[0] == counts[1]
+
+
+def test_drop_removes_only_a_root_made_here(spark, tmp_dir):
+    import os
+
+    made, found = Warehouse(spark, f"{tmp_dir}/new"), Warehouse(spark, tmp_dir)
+    for wh in (made, found):
+        wh.ensure(TAXI_DATA)
+        wh.drop()
+        assert not spark.catalog.databaseExists(wh.database)
+    assert not os.path.exists(f"{tmp_dir}/new") and os.path.exists(tmp_dir)
+
+
+def test_refresh_from_a_folder_of_json_files(spark, sf001, tmp_dir):
+    import os
+
+    os.makedirs(f"{tmp_dir}/landing")
+    for row in inputs.weather_files(spark, sf001).limit(300).collect():
+        with open(f"{tmp_dir}/landing/{row.file_name}", "w", encoding="utf-8", newline="") as f:
+            f.write(row.body)
+    inputs.weather_files(spark, sf001).limit(300).write.parquet(f"{tmp_dir}/table")
+    refresh = lambda path, kind: loads.refresh_warehouse(spark, inputs.trip_file_path(sf001), path, f"{tmp_dir}/warehouse-{kind}", weather_format=kind)
+    (first, counts), (second, same) = refresh(f"{tmp_dir}/table", "table"), refresh(f"{tmp_dir}/landing", "json")
+    assert counts.row_counts == same.row_counts
+    for name in ("weather_data", "dim_weather", "trip_summary_per_hour"):
+        assert sorted(map(tuple, first.table(name).collect()), key=str) == sorted(map(tuple, second.table(name).collect()), key=str)
+    for name in ("fact_taxi_trips", "dim_weather"):
+        assert spark.table(f"source_{name}").count() == same.row_counts[name]
+
+
 def test_quarantine_counts_add_up(spark, sf01):
     wh = Warehouse(spark, jobs.new_run_dir(spark, "test_quarantine"))
     counts = loads.quarantine_rejected_trips(wh, inputs.trip_records(spark, sf01))
@@ -132,6 +194,13 @@ def test_double_format_has_no_exponent(spark):
     assert out == ["3.0", "12.5", "-7.25", "15000000.0", "0.0001", ""]
 
 
+def test_double_format_reads_back_to_the_same_value(spark):
+    values = [1.2345678901234567e-05, 1e-19, -1e20, 1.5e-7, 123456789.125, 9.007199254740993e15, 5e-324, 1.7976931348623157e308, -0.0]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    out = [r[0] for r in df.select(exports.format_field(F.col("x"), df.schema["x"].dataType)).collect()]
+    assert [float(t) for t in out] == values and not any("E" in t or t.endswith(".") for t in out)
+
+
 def test_refresh_warehouse_rerun_is_stable(spark, sf001):
     root = jobs.new_run_dir(spark, "test_refresh")
     wh, first = loads.refresh_warehouse(spark, inputs.trip_file_path(sf001), inputs.weather_landing_path(sf001), root)

@@ -55,7 +55,15 @@ def test_key_only_reports_use_hash_aggregation(spark, sf01):
     assert "SortAggregate" not in p and "HashAggregate" in p
 
 
-def test_weather_profile_reuses_the_parsed_documents(spark, sf001):
-    df = jobs.weather_field_profile_report(spark, sf001)
-    df.collect()
-    assert "ReusedExchange" in plan(df)
+def test_both_join_strategies_give_equal_rows(spark, sf001):
+    fact = trip_plans.fact_taxi_trips(inputs.trip_records(spark, sf001))
+    dim = weather.dim_weather(inputs.weather_files(spark, sf001))
+    small, large = (marts.trip_enriched(fact, dim, weather_row_bound=n, broadcast_limit=5000) for n in (2206, 10**9))
+    assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, large.collect()), key=str)
+
+
+def test_key_violations_count_keys_before_comparing_rows(spark, sf01):
+    p = plan(jobs.trip_key_violations(spark, sf01))
+    assert "keys=[VendorID" in p and "LeftSemi" in p
+    narrow = [line for line in p.splitlines() if "ReadSchema" in line and "fare_amount" not in line]
+    assert narrow

@@ -112,6 +112,21 @@ def test_field_profile_kinds(spark):
                    "d": (1, "object"), "d.e": (1, "boolean")}
 
 
+def test_field_profile_of_drifting_documents(spark):
+    from tests.builders import landed
+
+    # Made-up documents: a field of two kinds, odd names, a repeated name, large numbers, deep nesting.
+    deep = '{"n": ' * 40 + "1" + "}" * 40
+    docs = landed(spark, ['{"a": {"b": {"c": 1}}}', '{"a": "x"}', '{"x>": {"y": {"z": 1}}}', '{"r": 1, "r": "s"}',
+                          '{"big": 123456789012345678901234567890, "ten": 10.0}', deep, '{"cut": '])
+    got = {r.field_path: (r.files, r.kind) for r in weather_field_profile(docs).collect()}
+    assert got.pop(".".join("n" * 40)) == (1, "integer")
+    assert {k: v for k, v in got.items() if k[0] != "n"} == {
+        "a": (2, "mixed"), "a.b": (1, "object"), "a.b.c": (1, "integer"), "x>": (1, "object"), "x>.y": (1, "object"),
+        "x>.y.z": (1, "integer"), "r": (1, "mixed"), "big": (1, "integer"), "ten": (1, "number"),
+    }
+
+
 def test_busiest_pickup_zones_positions(spark, sf01):
     out = jobs.busiest_pickup_zones(spark, sf01).orderBy("position").collect()
     assert [r.position for r in out] == list(range(1, len(out) + 1))

@@ -96,6 +96,31 @@ def test_bounded_micro_batches(spark, sf001, tmp_dir):
     assert _rows(spark.read.parquet(f"{tmp_dir}/out")) == _rows(weather.weather_data(files))
 
 
+def test_latest_per_hour_survives_a_failed_merge(spark, sf001, tmp_dir):
+    import pytest
+
+    from tripcast.operators.warehouse import Warehouse
+
+    class Failing(Warehouse):
+        """Breaks off while the merged table is being written, as a lost cluster would."""
+
+        def full_refresh(self, spec, df):
+            return super().full_refresh(spec, df.selectExpr("* EXCEPT (observations)", "CAST(raise_error('stopped') AS BIGINT) AS observations"))
+
+    files = inputs.weather_files(spark, sf001)
+    landing, cp = f"{tmp_dir}/landing", f"{tmp_dir}/cp"
+    ordered = files.orderBy("landed_at", "file_name")
+    n = files.count()
+    _deliver(ordered.limit(n // 2), landing)
+    weather_ingest.stream_weather_latest_per_hour(spark, landing, Warehouse(spark, f"{tmp_dir}/wh"), cp)
+    _deliver(files.subtract(ordered.limit(n // 2)), landing)
+    with pytest.raises(Exception, match="stopped"):
+        weather_ingest.stream_weather_latest_per_hour(spark, landing, Failing(spark, f"{tmp_dir}/wh"), cp)
+    wh = Warehouse(spark, f"{tmp_dir}/wh")
+    weather_ingest.stream_weather_latest_per_hour(spark, landing, wh, cp)
+    assert _rows(wh.table("weather_latest_per_hour")) == _rows(weather.weather_latest_per_hour(files))
+
+
 def test_latest_per_hour_stream_equals_batch(spark, sf001, tmp_dir):
     from tripcast.operators.warehouse import Warehouse
 

@@ -4,8 +4,8 @@ Commands:
 
 * ``clean-trips --input_path FILE --output_path DIR``: validate and clean a
   raw trip file into the processed trip folder.
-* ``refresh --trips FILE --weather LANDING --warehouse DIR [--database NAME]``:
-  rebuild the whole warehouse in order.
+* ``refresh --trips FILE --weather LANDING --warehouse DIR [--weather-format table|json] [--database NAME]``:
+  rebuild the whole warehouse in order, from a table of landed weather files or their JSON folder.
 * ``stream-weather --landing DIR --output DIR --checkpoint DIR [--table dim_weather|weather_data]
   [--format table|json] [--max-files-per-trigger N]``: ingest newly landed weather files, then stop.
 """
@@ -29,6 +29,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = sub.add_parser("refresh")
     refresh.add_argument("--trips", required=True)
     refresh.add_argument("--weather", required=True)
+    refresh.add_argument("--weather-format", choices=("table", "json"), default="table")
     refresh.add_argument("--warehouse", required=True)
     refresh.add_argument("--database", default=None)
     stream = sub.add_parser("stream-weather")
@@ -54,7 +55,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "refresh":
         from tripcast.plans.loads import refresh_warehouse
 
-        wh, result = refresh_warehouse(spark, args.trips, args.weather, args.warehouse, args.database)
+        wh, result = refresh_warehouse(
+            spark, args.trips, args.weather, args.warehouse, args.database, weather_format=args.weather_format
+        )
         print(json.dumps({"database": wh.database, "row_counts": result.row_counts}))
     else:
         from tripcast.streaming import weather_ingest

@@ -22,6 +22,13 @@ GROUP_SNOWY = "Snowy"
 GROUP_OTHER = "Other"
 
 
+# Only standard JSON counts: no single quotes, no bare NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# First and last second of the years a timestamp can show.
+TIMESTAMP_SECONDS = (-62_135_596_800, 253_402_300_799)
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -35,23 +42,27 @@ def is_blank(body: str | Column) -> Column:
 def is_one_json_object(body: str | Column) -> Column:
     """True when the text is exactly one complete JSON object.
 
-    Wrapping the text in brackets and parsing it as an array rejects both
-    truncated documents and trailing content after the object.
+    The parser stops at the end of the value it reads, so content after the
+    object could pass. Within an array, whatever does not close the array is
+    rejected; within an object, whatever does not close that. A text that holds
+    one element in both is one object.
     """
     b = _col(body)
-    values = F.from_json(F.concat(F.lit("["), b, F.lit("]")), T.ArrayType(T.StringType()))
-    return F.coalesce(b.rlike(r"^\s*\{") & (F.size(values) == 1), F.lit(False))
+    values = F.from_json(F.concat(F.lit("["), b, F.lit("]")), T.ArrayType(T.StringType()), STRICT_JSON)
+    member = F.from_json(F.concat(F.lit('{"x": '), b, F.lit("}")), "x string", STRICT_JSON).getField("x")
+    return F.coalesce(b.rlike(r"^\s*\{") & (F.size(values) == 1) & member.isNotNull(), F.lit(False))
 
 
 def parse_document(body: str | Column) -> Column:
     """The declared document fields; a text that is not one object gives NULLs."""
     b = _col(body)
-    return F.when(is_one_json_object(b), F.from_json(b, WEATHER_DOCUMENT_SCHEMA))
+    return F.when(is_one_json_object(b), F.from_json(b, WEATHER_DOCUMENT_SCHEMA, STRICT_JSON))
 
 
 def observation_time(dt: str | Column) -> Column:
-    """Epoch seconds as a timestamp."""
-    return F.timestamp_seconds(_col(dt))
+    """Epoch seconds as a timestamp; NULL outside the years 1 to 9999."""
+    seconds = _col(dt)
+    return F.when(seconds.between(*TIMESTAMP_SECONDS), F.timestamp_seconds(F.least(seconds, F.lit(TIMESTAMP_SECONDS[1]))))
 
 
 def first_condition(weather: str | Column) -> Column:

@@ -1,9 +1,12 @@
 """Warehouse tables: Parquet tables in a catalog database under one root folder.
 
 Each table is declared with typed DDL (``VARCHAR(n)`` columns are checked by
-Spark on insert) at a fixed location, so a new session that declares the
-same warehouse sees the data already written. Keys are not enforced by
-Parquet; the keyed load enforces them before it appends.
+Spark on insert). Its files lie in a numbered version folder, ``<table>/v000001``
+and so on. A full refresh writes the next version and switches the table to it
+only when all of it is written, so a refresh that fails or is rejected leaves
+the old rows in place. A new session that declares the same warehouse finds
+each table's latest complete version. Keys are not enforced by Parquet; the
+keyed load enforces them before it appends.
 
 A keyed table may be partitioned by a column that follows from its key (the
 pickup date of a trip). A batch can then only clash with rows in the
@@ -16,6 +19,7 @@ from __future__ import annotations
 import logging
 import re
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +32,6 @@ log = logging.getLogger(__name__)
 
 ON_CONFLICT = ("reject", "skip", "upsert")
 
-# Most partition values a load names in its pruning filter (ten years of dates).
-MAX_PRUNED_PARTITIONS = 3660
-
 
 @dataclass
 class LoadReport:
@@ -48,39 +49,73 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        path = self._hadoop_path(root)
+        self.root = self._file_system(path).makeQualified(path).toString().rstrip("/")
         self.database = database or f"tripcast_{uuid.uuid4().hex[:12]}"
         self._specs: dict[str, TableSpec] = {}
+        self._folders: dict[str, str] = {}
+        self._made = set() if self._exists(self.root) else {self.root}
         if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", self.database):
             raise ValueError(f"bad database name: {self.database}")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog'")
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
+    def drop(self) -> None:
+        """Remove the database from the catalog, and its files if this object made the root folder."""
+        self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
+        if self.root in self._made:
+            self._remove(self.root)
+
+    def _hadoop_path(self, *parts):
+        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(*parts)
+
+    def _file_system(self, path):
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _exists(self, folder: str) -> bool:
+        path = self._hadoop_path(folder)
+        return self._file_system(path).exists(path)
+
+    def _remove(self, folder: str) -> None:
+        """Delete a folder that this object made."""
+        path = self._hadoop_path(folder)
+        self._file_system(path).delete(path, True)
+
+    def _versions(self, name: str) -> dict[int, bool]:
+        """The numbers of the table's version folders, and whether each was written to the end."""
+        top = self._hadoop_path(f"{self.root}/{name}")
+        files = self._file_system(top)
+        if not files.exists(top):
+            return {}
+        found = [status.getPath() for status in files.listStatus(top) if re.fullmatch(r"v\d{6}", status.getPath().getName())]
+        return {int(p.getName()[1:]): files.exists(self._hadoop_path(p, "_SUCCESS")) for p in found}
+
+    def _next_folder(self, name: str) -> str:
+        number = max(self._versions(name), default=0) + 1
+        while (folder := f"{self.root}/{name}/v{number:06d}") in self._made:  # given out, but not written yet
+            number += 1
+        self._made.add(folder)
+        return folder
+
+    def _create(self, name: str, spec: TableSpec, folder: str) -> None:
+        partitioned = f" PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
+        # Parquet tables cannot enforce a key; the definition records it for readers.
+        keyed = f" TBLPROPERTIES ('primary_key' = '{','.join(spec.key)}')" if spec.key else ""
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({spec.ddl()}) USING parquet{partitioned} LOCATION '{folder}'{keyed}")
+        if spec.partition_by and self._exists(folder):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
+
     def ensure(self, spec: TableSpec) -> None:
-        """Create the table if it is absent; an existing table is left alone."""
+        """Create the table if it is absent, over its latest complete version if there is one."""
         self._specs[spec.name] = spec
         if self.spark.catalog.tableExists(f"{self.database}.{spec.name}"):
             return
-        partitioned = f" PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
-        # Parquet tables cannot enforce a key; the definition records it for readers.
-        keyed = f" TBLPROPERTIES ('primary_key' = '{','.join(spec.key)}')" if spec.key else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(spec.name)} ({spec.ddl()}) "
-            f"USING parquet{partitioned} LOCATION '{self.path(spec.name)}'{keyed}"
-        )
-        if spec.partition_by and self._exists(self.path(spec.name)):
-            # Register partitions already present at the location (a reopened warehouse).
-            self.spark.sql(f"ALTER TABLE {self.qualified(spec.name)} RECOVER PARTITIONS")
-
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+        complete = [number for number, done in self._versions(spec.name).items() if done]
+        folder = f"{self.root}/{spec.name}/v{max(complete):06d}" if complete else self._next_folder(spec.name)
+        self._create(spec.name, spec, folder)
+        self._folders[spec.name] = folder
 
     def ensure_all(self, specs) -> None:
         for spec in specs:
@@ -93,17 +128,12 @@ class Warehouse:
         spec = self._specs.get(name)
         return df.select(*spec.column_names) if spec else df
 
-    def create_view(self, name: str, df: DataFrame) -> None:
-        """Publish a frame as a temporary view for SQL."""
-        df.createOrReplaceTempView(name)
-
-    def publish_staging_views(self, prefix: str = "source_") -> list[str]:
-        """Publish a pass-through view ``prefix + name`` of every declared table."""
-        names = []
-        for name in self._specs:
-            self.create_view(f"{prefix}{name}", self.table(name))
-            names.append(f"{prefix}{name}")
-        return names
+    def publish_staging_views(self, names: Iterable[str] | None = None, prefix: str = "source_") -> list[str]:
+        """Publish a pass-through view ``prefix + name`` of the given tables, or of every declared one."""
+        views = {f"{prefix}{name}": name for name in (self._specs if names is None else names)}
+        for view, name in views.items():
+            self.table(name).createOrReplaceTempView(view)
+        return list(views)
 
     def _conform(self, spec: TableSpec, df: DataFrame) -> DataFrame:
         """The frame's columns in the stored order (partition columns last)."""
@@ -117,26 +147,30 @@ class Warehouse:
         return out.hint("rebalance", *spec.partition_by) if spec.partition_by else out
 
     def full_refresh(self, spec: TableSpec, df: DataFrame) -> int:
-        """Replace the table's whole content, keeping its definition; returns rows written."""
+        """Replace the table's whole content, keeping its definition; returns rows written.
+
+        The rows go to a new version through a table of the same definition,
+        so they are checked as they are written. Only then does the table
+        change over. The version before is deleted if this object made it.
+        """
         self.ensure(spec)
+        folder, fresh = self._next_folder(spec.name), f"{spec.name}__next"
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(fresh)}")
+        self._create(fresh, spec, folder)
         out, obs = observe_rows(self._for_write(spec, df), f"{spec.name}_refresh_{uuid.uuid4().hex[:8]}")
-        self._overwrite(spec, out, "static")
-        return observed_rows(obs)
-
-    def _overwrite(self, spec: TableSpec, df: DataFrame, mode: str) -> None:
-        """Overwrite the table with ``df``: ``static`` replaces everything, ``dynamic``
-        only the partitions present in ``df``. The mode is set for this write only,
-        whatever the session's default."""
-        key = "spark.sql.sources.partitionOverwriteMode"
-        previous = self.spark.conf.get(key, None)
-        self.spark.conf.set(key, mode)
         try:
-            df.write.insertInto(self.qualified(spec.name), overwrite=True)
+            out.write.insertInto(self.qualified(fresh), overwrite=False)
+        except Exception:
+            self._remove(folder)
+            raise
         finally:
-            if previous is None:
-                self.spark.conf.unset(key)
-            else:
-                self.spark.conf.set(key, previous)
+            self.spark.sql(f"DROP TABLE {self.qualified(fresh)}")
+        self.spark.sql(f"DROP TABLE {self.qualified(spec.name)}")
+        self._create(spec.name, spec, folder)
+        before, self._folders[spec.name] = self._folders.get(spec.name), folder
+        if before in self._made:
+            self._remove(before)
+        return observed_rows(obs)
 
     def append(self, spec: TableSpec, df: DataFrame) -> int:
         """Add rows to the table; returns rows written."""
@@ -150,71 +184,73 @@ class Warehouse:
 
         ``reject`` writes nothing when any key is present, ``skip`` appends only
         new keys, ``upsert`` replaces rows of present keys and adds new ones.
-        Each load is one write job, so a failed load leaves the table as it was.
+        Unless the table is empty, the batch is written to a staging folder
+        first, so that it is computed once for the key check and the load.
         """
         if on_conflict not in ON_CONFLICT:
             raise ValueError(f"on_conflict must be one of {ON_CONFLICT}")
         if not spec.key:
             raise ValueError(f"{spec.name} has no key")
         self.ensure(spec)
-        keys = list(spec.key)
-        current = self.table(spec.name)
-        table_empty = current.isEmpty()
-        if spec.partition_by and not table_empty:
-            current = self._touched_partitions(spec, current, batch)
         report = LoadReport(spec.name, "loaded", rows_read=rows_read or 0)
-        if on_conflict == "reject":
-            if not table_empty:
-                clashes = batch.select(*keys).join(current.select(*keys), keys, "left_semi").count()
-                if clashes:
-                    report.status = "rejected"
-                    report.clashing_keys = clashes
-                    log.warning("load into %s rejected: %d keys already present", spec.name, clashes)
-                    return report
+        if self.table(spec.name).isEmpty():
             report.rows_loaded = self.append(spec, batch)
-        elif on_conflict == "skip":
-            new_rows = batch if table_empty else batch.join(current.select(*keys), keys, "left_anti")
-            report.rows_loaded = self.append(spec, new_rows)
         else:
-            if table_empty:
-                report.rows_loaded = self.append(spec, batch)
-            else:
-                kept = current.join(batch.select(*keys), keys, "left_anti")
-                merged = self._conform(spec, kept).withColumn("__offered", F.lit(False)).unionByName(
-                    self._conform(spec, batch).withColumn("__offered", F.lit(True))
-                )
-                flagged, staged_path = self._stage(spec.name, merged)
-                report.rows_loaded = flagged.filter(F.col("__offered")).count()
-                staged = flagged.drop("__offered")
-                if spec.partition_by:
-                    self._overwrite_partitions(spec, staged)
-                else:
-                    self.full_refresh(spec, staged)
-                self._remove(staged_path)
+            staged, folder = self._stage(spec.name, batch)
+            self._load_beside(spec, staged, on_conflict, report)
+            self._remove(folder)
         log.info("load into %s: %s", spec.name, report)
         return report
 
+    def _load_beside(self, spec: TableSpec, batch: DataFrame, on_conflict: str, report: LoadReport) -> None:
+        """Load a staged batch into a table that has rows."""
+        keys = list(spec.key)
+        current = self._touched_partitions(spec, self.table(spec.name), batch)
+        if on_conflict == "reject":
+            report.clashing_keys = batch.select(*keys).join(current.select(*keys), keys, "left_semi").count()
+            if report.clashing_keys:
+                report.status = "rejected"
+                log.warning("load into %s rejected: %d keys already present", spec.name, report.clashing_keys)
+            else:
+                report.rows_loaded = self.append(spec, batch)
+        elif on_conflict == "skip":
+            report.rows_loaded = self.append(spec, batch.join(current.select(*keys), keys, "left_anti"))
+        else:
+            kept = current.join(batch.select(*keys), keys, "left_anti")
+            report.rows_loaded = batch.count()
+            if spec.partition_by:
+                # Only partitions that the batch reaches into are rewritten.
+                reached = batch.select(*spec.partition_by).distinct()
+                kept = kept.join(reached, list(spec.partition_by), "left_semi")
+                merged, folder = self._stage(spec.name, self._conform(spec, kept).unionByName(self._conform(spec, batch)))
+                self._overwrite_partitions(spec, merged)
+                self._remove(folder)
+            else:
+                self.full_refresh(spec, self._conform(spec, kept).unionByName(self._conform(spec, batch)))
+
     def _touched_partitions(self, spec: TableSpec, current: DataFrame, batch: DataFrame) -> DataFrame:
-        """The rows of ``current`` in partitions the batch touches.
+        """The rows of ``current`` in the range of partitions the batch spans.
 
-        Only those partitions can hold the batch's keys. The partition values
-        are a few per batch (calendar dates), so they are fetched and given to
-        the scan as a literal filter, which prunes every other partition
-        before any file is read. Past ``MAX_PRUNED_PARTITIONS`` values the scan
-        is left unpruned.
+        Only those can hold the batch's keys. The range is one row, given to the
+        scan as a literal filter that prunes other partitions before any file is read.
         """
-        values = batch.select(*spec.partition_by).distinct().limit(MAX_PRUNED_PARTITIONS + 1).collect()
-        if len(values) > MAX_PRUNED_PARTITIONS:
-            return current
-        if len(spec.partition_by) == 1:
-            column = spec.partition_by[0]
-            return current.filter(F.col(column).isin([r[0] for r in values]))
-        touched = self.spark.createDataFrame(values, batch.select(*spec.partition_by).schema)
-        return current.join(F.broadcast(touched), list(spec.partition_by), "left_semi")
+        for c in spec.partition_by:
+            least, most = batch.agg(F.min(c), F.max(c)).first()
+            current = current.filter(F.col(c).isNull() | F.col(c).between(F.lit(least), F.lit(most)))
+        return current
 
     def _overwrite_partitions(self, spec: TableSpec, df: DataFrame) -> None:
-        """Replace only the partitions present in ``df``."""
-        self._overwrite(spec, self._for_write(spec, df), "dynamic")
+        """Replace only the partitions present in ``df``, whatever the session's overwrite mode."""
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(key, None)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            self._for_write(spec, df).write.insertInto(self.qualified(spec.name), overwrite=True)
+        finally:
+            if previous is None:
+                self.spark.conf.unset(key)
+            else:
+                self.spark.conf.set(key, previous)
 
     def _stage(self, name: str, df: DataFrame) -> tuple[DataFrame, str]:
         """Write a frame to a staging folder of this warehouse and read it back.
@@ -222,12 +258,6 @@ class Warehouse:
         The read-back has no lineage to the source tables, so a table can be
         overwritten from a result that was computed from it.
         """
-        path = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path), path
-
-    def _remove(self, path: str) -> None:
-        """Delete a staging folder this warehouse made."""
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+        folder = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(folder)
+        return self.spark.read.schema(df.schema).parquet(folder), folder

@@ -29,8 +29,14 @@ EXPORT_COLUMNS = (
 def format_double(c: Column) -> Column:
     """Shortest round-trip decimal text, never in exponent form (``3.0``, ``12.5``)."""
     text = c.cast("string")
-    plain = F.regexp_replace(F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0")
-    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
+    # A text such as -1.25E-7: sign, digits without the point, and how far the point moves.
+    sign = F.regexp_extract(text, "^-?", 0)
+    digits = F.rtrim(F.regexp_replace(F.substring_index(text, "E", 1), "[-.]", ""), F.lit("0"))
+    moves = F.substring_index(text, "E", -1).try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -moves - 1), digits)
+    padded = F.concat(digits, F.repeat(F.lit("0"), moves + 2 - F.length(digits)))
+    large = F.concat(sign, F.substring(padded, F.lit(1), moves + 1), F.lit("."), F.substring(padded, moves + 2, F.length(padded)))
+    return F.when(~text.contains("E"), text).when(moves < 0, small).otherwise(large)
 
 
 def format_field(c: Column, data_type: T.DataType) -> Column:

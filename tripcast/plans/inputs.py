@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripcast.session import use_utc
+from tripcast.session import size_shuffles, use_utc
 from tripcast.sources.trips import read_trip_file
 from tripcast.sources.weather import read_landing_table
 
@@ -38,14 +38,19 @@ def weather_landing_path(source_dir: str) -> str:
     return f"{source_dir.rstrip('/')}/{WEATHER_LANDING}"
 
 
-def trip_records(spark: SparkSession, source_dir: str) -> DataFrame:
+def _trip_file(spark: SparkSession, path: str) -> DataFrame:
+    """A trip file, with the session's shuffles sized for it."""
     use_utc(spark)
-    return read_trip_file(spark, trip_file_path(source_dir))
+    size_shuffles(spark, [path])
+    return read_trip_file(spark, path)
+
+
+def trip_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _trip_file(spark, trip_file_path(source_dir))
 
 
 def trip_resends(spark: SparkSession, source_dir: str) -> DataFrame:
-    use_utc(spark)
-    return read_trip_file(spark, resend_file_path(source_dir))
+    return _trip_file(spark, resend_file_path(source_dir))
 
 
 def weather_files(spark: SparkSession, source_dir: str) -> DataFrame:

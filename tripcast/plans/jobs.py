@@ -325,7 +325,7 @@ def trip_duration_percentiles(spark: SparkSession, source_dir: str) -> DataFrame
 
 def preview_fact_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first ten fact rows in key order."""
-    return reports.preview_fact_trips(_fact(spark, source_dir))
+    return reports.preview_fact_trips(inputs.trip_records(spark, source_dir))
 
 
 def distance_tip_correlation(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -28,10 +28,15 @@ from tripcast.schemas import (
 )
 from tripcast.session import size_shuffles, use_utc
 from tripcast.sources.trips import read_parquet_parts, read_trip_file
-from tripcast.sources.weather import read_landing_table
+from tripcast.sources.weather import read_landing_folder, read_landing_table
 
 log = logging.getLogger(__name__)
 
+WEATHER_READERS = {"table": read_landing_table, "json": read_landing_folder}
+
+# Tables that a refresh publishes as views for summary models.
+STAGED_TABLES = (FACT_TAXI_TRIPS.name, DIM_WEATHER.name)
+
 
 def write_processed_trips(raw: DataFrame, output_dir: str) -> int:
     """Validate and clean a raw trip file into a Parquet folder, replacing its content.
@@ -86,12 +91,13 @@ def quarantine_rejected_trips(wh: Warehouse, raw: DataFrame) -> dict[str, int]:
 def load_taxi_data(wh: Warehouse, processed: DataFrame, on_conflict: str = "reject") -> LoadReport:
     """Load processed trips into taxi_data, one row per key, under a key-clash rule.
 
-    An empty batch is skipped without failing.
+    An empty batch is skipped without failing; one with a NULL key is refused.
     """
     wh.ensure(TAXI_DATA)
     if processed.isEmpty():
         log.info("taxi_data: empty batch skipped")
         return LoadReport(TAXI_DATA.name, "skipped_empty")
+    check_key_not_null(processed, TRIP_KEY, "processed trips")
     rows_read = processed.count()
     batch = trips.taxi_data_batch(processed)
     report = wh.keyed_load(TAXI_DATA, batch, on_conflict, rows_read=rows_read)
@@ -169,13 +175,21 @@ def refresh_warehouse(
     warehouse_root: str,
     database: str | None = None,
     processed_dir: str | None = None,
+    weather_format: str = "table",
 ) -> tuple[Warehouse, RefreshResult]:
-    """Rebuild the whole warehouse, in order, from a trip file and the weather landing table.
+    """Rebuild the whole warehouse, in order, from a trip file and the landed weather files.
+
+    ``weather_landing`` is a Parquet table of landed files or, with
+    ``weather_format`` ``json``, the landing folder of JSON files itself.
 
     Order: processed trip folder; taxi_data (keys already loaded are skipped,
     so a rerun adds nothing); the fact table; both weather tables; then
     trip_enriched and both summaries, which need the weather tables complete.
+    Last, the fact table and the weather dimension are published as the views
+    ``source_fact_taxi_trips`` and ``source_dim_weather``.
     """
+    if weather_format not in WEATHER_READERS:
+        raise ValueError(f"weather_format must be one of {tuple(WEATHER_READERS)}")
     use_utc(spark)
     size_shuffles(spark, [trip_file])
     wh = Warehouse(spark, warehouse_root, database)
@@ -186,10 +200,11 @@ def refresh_warehouse(
     result.row_counts["processed_trips"] = write_processed_trips(raw, processed_dir)
     result.taxi_data_load = load_taxi_data(wh, read_processed_trips(spark, processed_dir), on_conflict="skip")
     result.row_counts["fact_taxi_trips"] = build_fact_table(wh, raw)
-    landed = read_landing_table(spark, weather_landing)
+    landed = WEATHER_READERS[weather_format](spark, weather_landing)
     weather_rows = build_weather_tables(wh, landed)
     result.row_counts["weather_data"] = weather_rows["weather_data"]
     result.row_counts["dim_weather"] = weather_rows["dim_weather"]
     result.row_counts.update(build_marts(wh, weather_rows["dim_weather"]))
     result.row_counts["taxi_data"] = wh.table(TAXI_DATA.name).count()
+    wh.publish_staging_views(STAGED_TABLES)
     return wh, result

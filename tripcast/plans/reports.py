@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from tripcast.functions import trip_functions as tf
 from tripcast.functions.bands import duration_band_quarters, duration_band_tipping
 from tripcast.functions.weather_functions import weather_group, wind_band
+from tripcast.operators.checks import primary_key_violations
 from tripcast.operators.ranking import top_k, with_share
-from tripcast.schemas import RAW_TRIP_SCHEMA, TRIP_KEY
+from tripcast.plans.trips import fact_taxi_trips
+from tripcast.schemas import TRIP_KEY
 
 DURATION_PROBABILITIES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
@@ -94,8 +96,19 @@ def trip_duration_percentiles(fact: DataFrame, probabilities=DURATION_PROBABILIT
     return zipped.select(F.col("z.percentile").alias("percentile"), F.col("z.trip_duration").alias("trip_duration"))
 
 
-def preview_fact_trips(fact: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` fact rows in key order."""
+def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose trip key is among ``keys``; NULL equals NULL."""
+    named = keys.select(*[F.col(c).alias(f"__{c}") for c in TRIP_KEY])
+    return rows.join(named, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in TRIP_KEY], "left_semi")
+
+
+def preview_fact_trips(raw: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` fact rows in key order.
+
+    The ``n`` smallest keys are found first; only their rows are deduplicated.
+    """
+    first = raw.select(*TRIP_KEY).distinct().orderBy(*TRIP_KEY).limit(n)
+    fact = fact_taxi_trips(_with_keys(raw, F.broadcast(first)))
     return fact.orderBy("VendorID", "pickup_time", "dropoff_time").limit(n)
 
 
@@ -167,10 +180,9 @@ def distance_tip_correlation(survivors: DataFrame) -> DataFrame:
     pairs = survivors.select(
         F.col("trip_distance").alias("x"), tf.tip_percent("tip_amount", "fare_amount").alias("y")
     ).filter(F.col("x").isNotNull() & F.col("y").isNotNull() & ~F.isnan("x") & ~F.isnan("y"))
-    stats = pairs.agg(F.count(F.lit(1)).alias("pair_count"), F.corr("x", "y").alias("r"))
-    return stats.select(
-        "pair_count", F.when(F.col("pair_count") >= 2, F.col("r")).cast("double").alias("correlation")
-    )
+    # Not the built-in correlation, which fails when a variable is constant.
+    spread = F.stddev_pop("x") * F.stddev_pop("y")
+    return pairs.agg(F.count(F.lit(1)).alias("pair_count"), F.try_divide(F.covar_pop("x", "y"), spread).alias("correlation"))
 
 
 def trips_by_pickup_month(raw: DataFrame, file_month: dt.date) -> DataFrame:
@@ -181,15 +193,13 @@ def trips_by_pickup_month(raw: DataFrame, file_month: dt.date) -> DataFrame:
 
 
 def trip_key_violations(raw: DataFrame) -> DataFrame:
-    """Trip keys that repeat or contain a NULL, with rows and distinct row versions."""
-    columns = [c for c in RAW_TRIP_SCHEMA.fieldNames() if c in raw.columns]
-    versions = raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("__n"))
-    per_key = versions.groupBy(*TRIP_KEY).agg(
-        F.sum("__n").alias("row_count"), F.count(F.lit(1)).alias("distinct_versions")
-    )
-    any_null = F.col(TRIP_KEY[0]).isNull() | F.col(TRIP_KEY[1]).isNull() | F.col(TRIP_KEY[2]).isNull()
-    return per_key.filter((F.col("row_count") > 1) | any_null).select(
-        *TRIP_KEY, F.col("row_count").cast("long"), F.col("distinct_versions").cast("long")
+    """Trip keys that repeat or contain a NULL, with rows and distinct row versions.
+
+    Counting the three key columns finds the keys; whole rows are compared for those alone.
+    """
+    versions = _with_keys(raw, primary_key_violations(raw, TRIP_KEY)).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__n"))
+    return versions.groupBy(*TRIP_KEY).agg(
+        F.sum("__n").cast("long").alias("row_count"), F.count(F.lit(1)).cast("long").alias("distinct_versions")
     )
 
 
@@ -200,11 +210,9 @@ def resend_diff(records: DataFrame, resends: DataFrame) -> DataFrame:
     then by key: two aggregations and partial aggregation keeps a key with many
     rows from landing whole in one task.
     """
-    columns = [c for c in RAW_TRIP_SCHEMA.fieldNames() if c in resends.columns and c in records.columns]
-    # A resent key can only match monthly rows picked up on the same date; the
-    # dates of a delivery are few (at most 366 per year the pickups span), so
-    # they are broadcast and monthly rows of other dates never reach the shuffle.
-    records = _resend_dates_only(records, resends)
+    columns = [c for c in resends.columns if c in records.columns]
+    # Only monthly rows of resent keys can differ from them.
+    records = _with_keys(records, resends.select(*TRIP_KEY).distinct())
     tagged = records.select(*columns, F.lit(0).alias("__resend")).unionByName(
         resends.select(*columns, F.lit(1).alias("__resend"))
     )
@@ -227,32 +235,27 @@ def resend_diff(records: DataFrame, resends: DataFrame) -> DataFrame:
     )
 
 
-def _resend_dates_only(records: DataFrame, resends: DataFrame) -> DataFrame:
-    """Monthly rows picked up on a date the re-delivery covers (a broadcast of its few dates)."""
-    dates = resends.select(F.to_date("tpep_pickup_datetime").alias("__date")).distinct()
-    return records.join(
-        F.broadcast(dates), F.to_date(records["tpep_pickup_datetime"]).eqNullSafe(F.col("__date")), "left_semi"
-    )
-
-
 def resend_corrections(records: DataFrame, resends: DataFrame) -> DataFrame:
     """For each changed key of the re-delivery, the columns it amends.
 
     A column is amended when a resent row holds a value in it (NULL and NaN
-    included) that no monthly row of the same key holds. Values are compared
-    per (key, column, value) after unpivoting both files, so the work is
-    aggregations only; the set of amended names per key is bounded by the
-    number of columns.
+    included, 0 equal to -0) that no monthly row of the same key holds. A resent
+    row can also mix values of several monthly rows; its key amends no column
+    and has an empty text. Values are compared per (key, column, value) after
+    unpivoting both files' rows of changed keys, so the work is aggregations
+    only; the set of amended names per key is bounded by the number of columns.
     """
-    columns = [c for c in RAW_TRIP_SCHEMA.fieldNames() if c in resends.columns and c in records.columns]
-    values = [c for c in columns if c not in TRIP_KEY]
-    # Only monthly rows of resent keys can be compared; keeping just those
-    # shuffles the monthly rows once instead of unpivoting all of them.
-    scoped = _resend_dates_only(records, resends).join(resends.select(*TRIP_KEY).distinct(), list(TRIP_KEY), "left_semi")
-    tagged = scoped.select(*columns, F.lit(0).alias("__resend")).unionByName(
-        resends.select(*columns, F.lit(1).alias("__resend"))
+    columns = [c for c in resends.columns if c in records.columns]
+    doubles = {c for c, kind in resends.dtypes if kind == "double"}
+    changed = resend_diff(records, resends).filter("status = 'changed'")
+    tagged = _with_keys(records, changed).select(*columns, F.lit(0).alias("__resend")).unionByName(
+        _with_keys(resends, changed).select(*columns, F.lit(1).alias("__resend"))
     )
-    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in values])
+
+    def text(c: str):
+        return (F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) if c in doubles else F.col(c)).cast("string")
+
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), text(c).alias("value")) for c in columns if c not in TRIP_KEY])
     unpivoted = tagged.select(*TRIP_KEY, "__resend", F.explode(cells).alias("__cell")).select(
         *TRIP_KEY, "__resend", F.col("__cell.column").alias("column"), F.col("__cell.value").alias("value")
     )
@@ -260,10 +263,4 @@ def resend_corrections(records: DataFrame, resends: DataFrame) -> DataFrame:
         F.max("__resend").alias("__in_resend"), F.max(1 - F.col("__resend")).alias("__in_records")
     )
     amended = F.when((F.col("__in_resend") == 1) & (F.col("__in_records") == 0), F.col("column"))
-    per_key = per_value.groupBy(*TRIP_KEY).agg(
-        F.max("__in_records").alias("__key_in_records"),
-        F.max("__in_resend").alias("__key_in_resend"),
-        F.array_sort(F.collect_set(amended)).alias("__amended"),
-    )
-    changed = per_key.filter((F.col("__key_in_records") == 1) & (F.col("__key_in_resend") == 1) & (F.size("__amended") > 0))
-    return changed.select(*TRIP_KEY, F.array_join("__amended", ",").alias("changed_columns"))
+    return per_value.groupBy(*TRIP_KEY).agg(F.array_join(F.array_sort(F.collect_set(amended)), ",").alias("changed_columns"))

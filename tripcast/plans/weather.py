@@ -121,12 +121,11 @@ def weather_bad_documents(landed: DataFrame) -> DataFrame:
 def late_weather_files(landed: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
     """Files that landed more than ``max_lag_seconds`` after their observation time."""
     parsed = landed.filter(~wf.is_blank("body")).withColumn(_DOC, wf.parse_document("body"))
-    dt = F.col(f"{_DOC}.dt")
-    lag_micros = F.unix_micros("landed_at") - dt * F.lit(1_000_000)
-    usable = parsed.filter(dt.isNotNull())
-    return usable.filter(lag_micros > F.lit(max_lag_seconds * 1_000_000)).select(
+    observed = parsed.withColumn("observed_at", wf.observation_time(F.col(f"{_DOC}.dt")))
+    lag_micros = F.unix_micros("landed_at") - F.unix_micros("observed_at")
+    return observed.filter(lag_micros > F.lit(max_lag_seconds * 1_000_000)).select(
         "file_name",
-        wf.observation_time(dt).alias("observed_at"),
+        "observed_at",
         "landed_at",
         (lag_micros / F.lit(1_000_000)).cast("long").alias("lag_seconds"),
     )

@@ -1,93 +1,55 @@
 """Profile of the field paths of landed weather documents.
 
-Documents are parsed to Spark's variant type and walked one nesting level at a
-time: each level explodes objects into their members and arrays into their
-elements. One aggregation first merges the schemas of all documents; its
-nesting depth is the number of levels to unroll, so every document is walked
-to its full depth in a single plan. Counting and kind merging are ordinary
-aggregations per path.
+Each document is walked once, to any depth, by a small Python function over
+Arrow batches: built-in expressions would need one plan step per nesting level
+and drop members whose name repeats. It returns a document's different paths
+and kinds only; counting and merging them are ordinary aggregations per path.
 """
 
 from __future__ import annotations
 
-import re
+import json
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions.weather_functions import is_one_json_object
 
-_CONTAINER_TOKENS = re.compile(r"(?:OBJECT|ARRAY)<|>")
+KINDS = {bool: "boolean", int: "integer", float: "number", str: "string", list: "array"}
 
 
-def nesting_depth(schema: str) -> int:
-    """Deepest nesting of objects and arrays in a variant schema text."""
-    depth = deepest = 0
-    for token in _CONTAINER_TOKENS.findall(schema):
-        depth = depth - 1 if token == ">" else depth + 1
-        deepest = max(deepest, depth)
-    return deepest
+class Members(list):
+    """An object's (name, value) pairs, repeated names included."""
 
 
-def _kind(value):
-    schema = F.schema_of_variant(value)
-    return (
-        F.when(F.is_variant_null(value), F.lit(None).cast("string"))
-        .when(schema.startswith("OBJECT"), "object")
-        .when(schema.startswith("ARRAY"), "array")
-        .when(schema == "STRING", "string")
-        .when(schema == "BOOLEAN", "boolean")
-        .when(schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-        .otherwise("number")
-    )
-
-
-def _children(level: DataFrame) -> DataFrame:
-    members = level.select(
-        "doc_id",
-        "path",
-        F.explode(F.try_variant_get("value", "$", "map<string,variant>")).alias("key", "child"),
-    ).select(
-        "doc_id",
-        F.when(F.col("path") == "", F.col("key")).otherwise(F.concat_ws(".", "path", "key")).alias("path"),
-        F.col("child").alias("value"),
-    )
-    elements = level.select(
-        "doc_id",
-        "path",
-        F.explode(F.try_variant_get("value", "$", "array<variant>")).alias("child"),
-    ).select("doc_id", F.concat(F.col("path"), F.lit("[]")).alias("path"), F.col("child").alias("value"))
-    return members.unionByName(elements)
-
-
-def field_values(landed: DataFrame) -> DataFrame:
-    """One row per value at every path of every document: doc_id, path, kind."""
-    parsed = landed.filter(is_one_json_object("body")).select(
-        F.col("file_name").alias("doc_id"), F.lit("").alias("path"), F.try_parse_json("body").alias("value")
-    )
-    # One exchange of the parsed documents, reused by every level of the walk:
-    # the text is parsed once and the levels run over spread partitions, which
-    # adaptive execution sizes to the data.
-    docs = parsed.repartition("doc_id")
-    merged = docs.agg(F.schema_of_variant_agg("value").alias("schema")).first()["schema"]
-    depth = nesting_depth(merged or "")
-    levels, current = [], docs
-    for _ in range(depth):
-        current = _children(current)
-        levels.append(current)
-    if not levels:
-        return docs.select("doc_id", "path", F.lit(None).cast("string").alias("kind")).limit(0)
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out.select("doc_id", "path", _kind(F.col("value")).alias("kind"))
+def document_fields(body: str) -> list[dict]:
+    """The different (path, kind) pairs of a JSON object; a null value has no kind."""
+    found, todo = set(), [("", json.loads(body, object_pairs_hook=Members, strict=False))]
+    while todo:
+        path, value = todo.pop()
+        if isinstance(value, Members):
+            inner = [(f"{path}.{name}" if path else name, v) for name, v in value]
+        elif isinstance(value, list):
+            inner = [(f"{path}[]", v) for v in value]
+        else:
+            continue
+        found.update((p, "object" if isinstance(v, Members) else KINDS.get(type(v))) for p, v in inner)
+        todo += inner
+    return [{"path": path, "kind": kind} for path, kind in found]
 
 
 def weather_field_profile(landed: DataFrame) -> DataFrame:
     """Per field path: documents with a non-null value there, and the kind of its values."""
-    values = field_values(landed)
+
+    @F.pandas_udf("array<struct<path:string,kind:string>>")
+    def fields_of(bodies: pd.Series) -> pd.Series:
+        return bodies.map(document_fields)
+
+    documents = landed.filter(is_one_json_object("body"))
+    values = documents.select("file_name", F.explode(fields_of("body")).alias("field")).select("file_name", "field.*")
     per_path = values.groupBy("path").agg(
-        F.count_distinct(F.when(F.col("kind").isNotNull(), F.col("doc_id"))).alias("files"),
+        F.count_distinct(F.when(F.col("kind").isNotNull(), F.col("file_name"))).alias("files"),
         F.collect_set("kind").alias("kinds"),
     )
     kinds = F.col("kinds")
