@@ -21,6 +21,7 @@ WEATHER_LANDING = "weather_files.parquet"
 
 # The month the delivered trip file covers.
 FILE_MONTH = dt.date(2031, 1, 1)
+FILE_MONTH_END = dt.date(2031, 2, 1)
 
 # The city the trips run in, as weather documents name it.
 SERVICE_CITY = "Port Velar"

@@ -8,11 +8,13 @@ return their plan without writing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.operators.warehouse import Warehouse
-from tripcast.plans import inputs, loads, marts, reports, trips, weather
+from tripcast.plans import demand, inputs, loads, marts, reports, trips, weather
 from tripcast.plans.exports import read_export_lines, write_taxi_data_csv
 from tripcast.plans.weather_profile import weather_field_profile
 from tripcast.schemas import (
@@ -366,6 +368,18 @@ def tip_percent_percentiles_by_weather(spark: SparkSession, source_dir: str) ->
     return reports.tip_percent_percentiles_by_weather(_enriched(spark, source_dir))
 
 
+def weather_demand_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips per weather group and wind band against those usual for the same weekday and hour."""
+    latest = weather.weather_latest_per_hour(_landed(spark, source_dir))
+    return demand.weather_demand_effect(_fact_times(spark, source_dir), latest, inputs.FILE_MONTH, inputs.FILE_MONTH_END)
+
+
+def zone_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly pickups per zone in the month's last week, forecast from the weeks before."""
+    last_week = inputs.FILE_MONTH_END - dt.timedelta(days=7)
+    return demand.zone_demand_forecast(_fact(spark, source_dir), inputs.FILE_MONTH, last_week, inputs.FILE_MONTH_END)
+
+
 # Reports over the trip table and the raw files
 
 
