@@ -97,7 +97,7 @@ def link_segment(rows: pd.DataFrame, distance: int) -> pd.DataFrame:
         left = np.repeat(part, many)
         right = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(first[group[part]], many)
         a, b = node[left], node[right]
-        near = np.flatnonzero((a != b) & (np.bitwise_count(prints[a] ^ prints[b]) <= distance))
+        near = np.flatnonzero((a != b) & (np.bitwise_count((prints[a] ^ prints[b]).view(np.uint64)) <= distance))
         all_a, all_b = np.concatenate([np.arange(len(prints)), a[near]]), np.concatenate([label, b[near]])
         label = components(len(prints), all_a, all_b)
         begin = end
