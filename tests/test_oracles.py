@@ -58,6 +58,7 @@ JOBS = {
     "resend_corrections": jobs.resend_corrections,
     "ingest_row_counts": jobs.ingest_row_counts,
     "refresh_warehouse": jobs.refresh_warehouse,
+    "late_trip_restatement": jobs.late_trip_restatement,
 }
 
 STATEMENTS = {name: sql for name, sql in statements().items() if name in JOBS}

@@ -9,6 +9,7 @@ return their plan without writing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tripcast.operators.warehouse import Warehouse
 from tripcast.plans import demand, inputs, loads, marts, reports, trips, weather
 from tripcast.plans.exports import read_export_lines, write_taxi_data_csv
+from tripcast.plans.restatement import apply_late_trips
 from tripcast.plans.weather_profile import weather_field_profile
 from tripcast.schemas import (
     DIM_WEATHER,
@@ -438,12 +440,21 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse_row_counts(spark, wh)
 
 
-def warehouse_row_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Rows of every relation of a refreshed warehouse, counted from what is stored."""
+def late_trip_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the warehouse from the monthly file, apply the late file, and return the hourly figures it restates."""
+    root = new_run_dir(spark, "late_trip_restatement")
+    trip_files = [inputs.trip_file_path(source_dir), inputs.resend_file_path(source_dir)]
+    wh, _ = loads.refresh_warehouse(spark, trip_files[0], inputs.weather_landing_path(source_dir), root)
+    return apply_late_trips(wh, read_trip_files(spark, trip_files), inputs.trip_resends(spark, source_dir))
+
+
+def warehouse_row_counts(spark: SparkSession, wh: Warehouse, views: Sequence[str] = ()) -> DataFrame:
+    """Rows of every relation of a refreshed warehouse and of the given views, counted from what is stored."""
     relations = [("processed_trips", loads.read_processed_trips(spark, f"{wh.root}/processed_trips"))]
     for name in ("taxi_data", "fact_taxi_trips", "weather_data", "dim_weather", "trip_enriched",
                  "trip_summary_per_hour", "high_value_customers"):
         relations.append((name, wh.table(name)))
+    relations += [(view, spark.table(view)) for view in views]
     counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("relation"), "row_count") for n, df in relations]
     out = counts[0]
     for c in counts[1:]:

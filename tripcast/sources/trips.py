@@ -6,6 +6,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tripcast.schemas import RAW_TRIP_SCHEMA
+
 
 def read_trip_file(spark: SparkSession, path: str) -> DataFrame:
     """A delivered trip file (or folder of parts); the schema comes from the footer."""
@@ -21,6 +23,14 @@ def read_trip_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     return out
 
 
+def stream_trip_folder(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Newly delivered trip files of a folder as a stream of raw trip rows."""
+    reader = spark.readStream.schema(RAW_TRIP_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
+
+
 def read_parquet_parts(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Every ``*.parquet`` part of a folder; a missing or empty folder gives no rows."""
     try:

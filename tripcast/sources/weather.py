@@ -20,7 +20,10 @@ def read_landing_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_landing_folder(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
-    """A folder of landed JSON files, one document per file, as landed-file rows."""
+    """A folder of landed JSON files, one document per file, as landed-file rows.
+
+    Spark takes files whose names begin with ``_`` or ``.`` for hidden and skips them.
+    """
     raw = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern)
     return _as_landed_files(raw)
 

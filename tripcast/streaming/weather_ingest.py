@@ -10,7 +10,7 @@ and out-of-order observations are kept, and nothing is dropped for lateness.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -48,6 +48,7 @@ def ingest(
     output_dir: str,
     checkpoint_dir: str,
     query_name: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append ``builder(landed)`` to ``output_dir``, taking every available file, then stop."""
     writer = (
@@ -58,6 +59,8 @@ def ingest(
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
     )
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if query_name:
         writer = writer.queryName(query_name)
     query = writer.start()
