@@ -16,7 +16,7 @@ from tripcast.functions.trip_functions import pickup_date
 from tripcast.operators.warehouse import Warehouse
 from tripcast.plans import marts, trips
 from tripcast.plans.weather import dim_weather
-from tripcast.schemas import DIM_WEATHER, FACT_SOURCE_COLUMNS, RAW_TRIP_SCHEMA, TRIP_SUMMARY_PER_HOUR
+from tripcast.schemas import FACT_SOURCE_COLUMNS, LANDED_WEATHER_SCHEMA, RAW_TRIP_SCHEMA, TRIP_SUMMARY_PER_HOUR
 from tripcast.session import size_shuffles, use_utc
 from tripcast.sources.trips import stream_trip_folder
 from tripcast.streaming.weather_ingest import ingest, stream_landed_files
@@ -63,7 +63,7 @@ def stream_trip_summary_per_hour(
     size_shuffles(spark, [trips_taken])
     warehouse.ensure(TRIP_SUMMARY_PER_HOUR)
     trip_schema = dated_trips(spark.createDataFrame([], RAW_TRIP_SCHEMA)).schema
-    weather_schema = DIM_WEATHER.ddl()
+    weather_schema = dim_weather(spark.createDataFrame([], LANDED_WEATHER_SCHEMA)).schema
 
     def update(new: DataFrame, batch_id: int) -> None:
         dates = [row[0] for row in new.distinct().collect()]  # one row per calendar day
