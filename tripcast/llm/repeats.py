@@ -100,22 +100,31 @@ def into_blocks(docs: DataFrame) -> DataFrame:
     return in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(gather, BLOCKS)
 
 
+def distinct_prints(found: np.ndarray, buckets: int) -> tuple[np.ndarray, ...]:
+    """A block's different fingerprints by bucket: values, their buckets, their order, which one each of ``found`` is, how many."""
+    value, which, number = np.unique(found, return_inverse=True, return_counts=True)
+    bucket = (value % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    return value[order], bucket[order], order, which, number
+
+
 def with_repeated(blocks: DataFrame, prints: Callable[[pd.Series], tuple[np.ndarray, np.ndarray]], buckets: int, width: int) -> DataFrame:
     """Add ``flags`` to each block: which of its ``prints`` occur more than once in all blocks.
 
     ``prints`` gives places and 64-bit fingerprints of a block. They go to the
     bucket that their low bits name, where one bucket at a time is sorted; a
-    bit for each comes back. ``width`` bytes of a fingerprint travel.
+    bit for each comes back. ``width`` bytes of a fingerprint travel, once per
+    block however often it occurs there, so a passage that fills a large part of
+    the table doesn't fill one bucket.
     """
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for _, row in rows.iterrows():
                 _, found = prints(row)
-                bucket = (found % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                raw = found[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - width :]
-                cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+                value, bucket, *_ = distinct_prints(found, buckets)
+                raw = value.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - width :]
+                cuts = np.searchsorted(bucket, np.arange(buckets + 1))
                 some = np.flatnonzero(np.diff(cuts))
                 yield pd.DataFrame({"bucket": some, "block": row["block"], "prints": [raw[cuts[b] : cuts[b + 1]].tobytes() for b in some]})
 
@@ -138,13 +147,14 @@ def with_repeated(blocks: DataFrame, prints: Callable[[pd.Series], tuple[np.ndar
 
 
 def flagged_places(row: pd.Series, places: np.ndarray, found: np.ndarray, buckets: int) -> np.ndarray:
-    """The places whose fingerprints were found repeated, from the bits that came back."""
-    bucket = (found % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    number = np.bincount(bucket, minlength=buckets)
-    answers = row["flags"] if row["flags"] is not None else []
-    bits = [np.unpackbits(np.frombuffer(a["flags"], np.uint8), count=number[a["bucket"]]) for a in sorted(answers, key=lambda a: a["bucket"])]
-    return np.sort(places[order[np.concatenate(bits).astype(bool)]]) if bits else places[:0]
+    """The places whose fingerprints repeat, within the block or by the bits that came back."""
+    _, bucket, order, which, number = distinct_prints(found, buckets)
+    sent, repeated = np.bincount(bucket, minlength=buckets), number > 1
+    for answer in row["flags"] if row["flags"] is not None else []:
+        first = np.searchsorted(bucket, answer["bucket"])
+        bits = np.unpackbits(np.frombuffer(answer["flags"], np.uint8), count=sent[answer["bucket"]]).astype(bool)
+        repeated[order[first : first + len(bits)][bits]] = True
+    return places[repeated[which]]
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
