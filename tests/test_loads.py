@@ -9,6 +9,7 @@ from tests.builders import trips
 from tripcast.operators.checks import DataCheckError
 from tripcast.operators.warehouse import Warehouse
 from tripcast.plans import exports, inputs, jobs, loads, trips as trip_plans
+from tripcast.plans.restatement import apply_late_trips
 from tripcast.schemas import TAXI_DATA, TRIP_KEY
 
 # Made-up trips for the test: a monthly file and a late file sharing one key.
@@ -246,3 +247,16 @@ def test_full_refresh_replaces_every_partition_whatever_the_session_mode(spark,
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     assert wh.table("taxi_data").count() == 2
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "STATIC"
+
+
+def test_late_file_applied_again_changes_nothing(spark, sf001, tmp_dir):
+    raw, late = inputs.trip_records(spark, sf001), inputs.trip_resends(spark, sf001)
+    wh = Warehouse(spark, f"{tmp_dir}/warehouse")
+    loads.build_fact_table(wh, raw)
+    loads.load_dim_weather(wh, inputs.weather_files(spark, sf001))
+    loads.build_marts(wh)
+    delivered = raw.unionByName(late)
+    assert not apply_late_trips(wh, delivered, late).isEmpty()
+    assert apply_late_trips(wh, delivered, late).isEmpty()
+    stored, rebuilt = wh.table("fact_taxi_trips"), trip_plans.fact_taxi_trips(delivered)
+    assert stored.count() == rebuilt.count() and stored.exceptAll(rebuilt).isEmpty()
