@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.llm.staging import in_small_batches, staged
@@ -127,16 +127,11 @@ def connected(links: DataFrame) -> DataFrame:
         edges = staged(smaller.select("e.*").where("a <> b").distinct(), "links")
 
 
-def near_copies(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
-    """Group the texts of ``docs`` (``doc_id``, ``text``) whose fingerprints link at ``distance`` bits or fewer.
+def linked_groups(marked: DataFrame, distance: int, first: Column) -> DataFrame:
+    """Group the fingerprints in ``print`` that link at ``distance`` bits or fewer, over any number of links.
 
-    Returns one row per row of ``docs``: ``doc_id``, ``fingerprint`` (16
-    hexadecimal digits) and ``component_id``, the smallest id in its group, over
-    any number of links. Texts are lower-cased in A-Z and parted at white space.
-    One with fewer than ``words`` words counts as one shingle; a null text or one
-    without words has fingerprint zero, which links like any other. A null id is
-    in its group but never names one. An empty table gives no rows; other
-    columns aren't read. ``distance`` can be 5 at most.
+    Returns each fingerprint once, with ``first`` (an aggregate over its rows)
+    and ``root``, the same for all of its group.
 
     Equal fingerprints are one from the start, so only different ones are
     compared: each is sent to the anchors near it, and meets there all that
@@ -146,33 +141,58 @@ def near_copies(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame
     if not 0 <= distance <= REACH:
         raise ValueError(f"fingerprints can be compared up to {REACH} bits, not {distance}")
 
-    @F.pandas_udf("long")
-    def fingerprints(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: simhash(t, words)).astype("int64")
-
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             yield anchors(rows["print"].to_numpy())
 
-    marked = staged(in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), fingerprints("text").alias("print")), "fingerprints")
-    groups = staged(marked.groupBy("print").agg(F.min("doc_id").alias("least_id")), "fingerprint-groups")
+    groups = staged(marked.groupBy("print").agg(first.alias("first")), "fingerprint-groups")
     segments = groups.count() * 45 // SEGMENT_ROWS + 1
     near = groups.select("print").mapInPandas(spread, "anchor long, print long, home boolean")
     links = (
         near.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(segments)).alias("segment"))
         .applyInPandas(lambda rows: link_segment(rows, distance), "a long, b long").distinct()
     )
-    rooted = groups.join(connected(links).withColumnRenamed("a", "print"), "print", "left").withColumn("root", F.coalesce("b", "print"))
-    names = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    joined = groups.join(connected(links).withColumnRenamed("a", "print"), "print", "left")
+    return joined.select("print", "first", F.coalesce("b", "print").alias("root"))
+
+
+def fingerprints(docs: DataFrame, words: int, *more: Column) -> DataFrame:
+    """``doc_id``, the fingerprint as ``print``, and the columns ``more`` of every row."""
+
+    @F.pandas_udf("long")
+    def prints(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: simhash(t, words)).astype("int64")
+
+    return staged(in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), prints("text").alias("print"), *more), "fingerprints")
+
+
+def near_copies(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
+    """Group the texts of ``docs`` (``doc_id``, ``text``) whose fingerprints link at ``distance`` bits or fewer.
+
+    Returns one row per row of ``docs``: ``doc_id``, ``fingerprint`` (16
+    hexadecimal digits) and ``component_id``, the smallest id in its group, over
+    any number of links. Texts are lower-cased in A-Z and parted at white space.
+    One with fewer than ``words`` words counts as one shingle; a null text or one
+    without words has fingerprint zero, which links like any other. A null id is
+    in its group but never names one. An empty table gives no rows; other
+    columns aren't read. ``distance`` can be 5 at most.
+    """
+    marked = fingerprints(docs, words)
+    rooted = linked_groups(marked, distance, F.min("doc_id"))
+    names = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.select("print", "root").join(names, "root").select("print", "component_id")
     return marked.join(named, "print").select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def without_near_copies(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id, with all its columns.
+    """One row of each group of near copies, the one with the smallest id, with all its columns.
 
-    Rows that share an id count as one document.
+    Rows are told apart by id and text together, so different texts stay though
+    they share an id or have none. A row without an id stays only where its
+    whole group has none.
     """
-    first = near_copies(docs, words, distance).where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"))
-    return rows.join(first, F.col("id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["id"]).select("doc.*")
+    key = F.unhex(F.sha2(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(" "), F.coalesce("text", F.lit(""))), 256))
+    marked = fingerprints(docs, words, key.alias("key"))
+    rooted = linked_groups(marked, distance, F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")))
+    first = rooted.groupBy("root").agg(F.min("first").alias("first")).select("first.key")
+    return docs.select(F.struct("*").alias("doc"), key.alias("key")).join(first, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
