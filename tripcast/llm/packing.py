@@ -32,8 +32,8 @@ class Tokens(dict):
 
     The split rule never joins characters across a single space, so a text's
     ids are those of its stretches between spaces, and frequent stretches are
-    encoded once. The vocabulary is the given file's; names of special tokens
-    in a text are ordinary text.
+    encoded once. The vocabulary is the given file's. Its added tokens are found
+    in a text first, get their own id, and part what is around them.
     """
 
     MOST = 600_000  # remembered stretches; the memory starts anew beyond it
@@ -42,11 +42,15 @@ class Tokens(dict):
         import tiktoken
 
         with open(path, encoding="utf-8") as f:
-            vocabulary = json.load(f)["model"]["vocab"]
+            content = json.load(f)
+        vocabulary = content["model"]["vocab"]
+        self.added = {t["content"]: struct.pack("<I", t["id"]) for t in content["added_tokens"]}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.parts = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that the file shows as themselves
         others = [b for b in range(256) if b not in shown]
         byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(others)}
-        ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if all(c in byte for c in token) and not token.startswith("<|")}
+        ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if all(c in byte for c in token) and token not in self.added}
         self.encode = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def plain(self, text: str) -> bytes:
@@ -60,6 +64,9 @@ class Tokens(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
+        return b"".join([self.added[part] if i % 2 else self.ordinary(part) for i, part in enumerate(self.parts(text))])
+
+    def ordinary(self, text: str) -> bytes:
         if DOUBLE_SPACE.search(text):
             return self.plain(text)
         first, *rest = text.split(" ")
