@@ -15,6 +15,8 @@ from tripcast.llm.staging import in_small_batches
 UNKNOWN = "und"
 FEATURES = 1 << 12  # buckets that three-byte sequences are hashed to
 ROWS_AT_ONCE = 256
+PASSAGES = [1 << i for i in range(10)]  # words in the passages that show how near short texts come
+SIZES = 40  # text lengths are told apart by the power of two
 # ASCII letters in lower case; other ASCII characters become spaces, bytes of further letters stay.
 LETTERS = bytes(b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
@@ -36,29 +38,51 @@ def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
+def size_class(counts: np.ndarray) -> np.ndarray:
+    return np.log2(np.maximum(counts.sum(axis=1), 1)).astype(int)
+
+
+def passages(text: str | None) -> list[str]:
+    """Passages of several lengths from the middle of a text, without those that have no letter."""
+    words = (text or "").split()
+    middle = [" ".join(words[(len(words) - n) // 2 :][:n])[: 20 * n] for n in PASSAGES if n <= len(words)]
+    return [p for p in middle if has_letter(p)]
+
+
 @dataclass
 class LanguageModel:
-    """Centroids of unit TF-IDF vectors; ``languages[i]`` is the language of ``centroids[i]``."""
+    """Centroids of unit TF-IDF vectors; ``languages[i]`` is the language of ``centroids[i]``.
+
+    ``least[i]`` has, by text length, the score below which a text nearest to
+    that centroid is in no learned language.
+    """
 
     languages: np.ndarray
     centroids: np.ndarray
     idf: np.ndarray
-    max_distance: float
+    least: np.ndarray
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
         return unit(np.log1p(counts) * self.idf)
 
     def predict(self, texts: list[str]) -> pd.DataFrame:
         """Per text: ``lang_pred``, ``score`` (cosine with the nearest centroid) and ``rejected``."""
-        found, scores = [], []
+        found, scores, far = [], [], []
         for i in range(0, len(texts), ROWS_AT_ONCE):
-            near = self.vectors(gram_counts(texts[i : i + ROWS_AT_ONCE])) @ self.centroids.T
-            found.append(self.languages[near.argmax(axis=1)])
+            counts = gram_counts(texts[i : i + ROWS_AT_ONCE])
+            near = self.vectors(counts) @ self.centroids.T
+            nearest = near.argmax(axis=1)
+            found.append(self.languages[nearest])
             scores.append(near.max(axis=1))
-        lettered = np.array([any(map(str.isalpha, t or "")) for t in texts], bool)
+            far.append(scores[-1] < self.least[nearest, size_class(counts)])
+        lettered = np.array([has_letter(t) for t in texts], bool)
         languages = np.where(lettered, np.concatenate(found), UNKNOWN) if texts else []
         score = np.where(lettered, np.clip(np.concatenate(scores), 0, 1), 0.0).astype(float) if texts else []
-        return pd.DataFrame({"lang_pred": languages, "score": score, "rejected": ~lettered | (1 - np.asarray(score) > self.max_distance)})
+        return pd.DataFrame({"lang_pred": languages, "score": score, "rejected": ~lettered | np.concatenate(far) if texts else lettered})
 
 
 def centres(rows: np.ndarray, number: int, rounds: int = 12) -> np.ndarray:
@@ -70,14 +94,34 @@ def centres(rows: np.ndarray, number: int, rounds: int = 12) -> np.ndarray:
     return middle
 
 
-def fit_languages(labelled: DataFrame, per_language: int = 200, clusters: int = 4, max_distance: float = 0.995) -> LanguageModel:
+def learn_centroids(rows: np.ndarray, of: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:
+    """The centroids of each language in ``of``, and the language of each centroid."""
+    groups = [(lang, centres(rows[of == lang], clusters)) for lang in sorted(set(of))]
+    return np.array([lang for lang, c in groups for _ in c], object), np.concatenate([c for _, c in groups]).astype(np.float32)
+
+
+def least_scores(scores: np.ndarray, sizes: np.ndarray, enough: int = 10) -> np.ndarray:
+    """By length, half the score that all but one in a hundred passages of a language reach.
+
+    Lengths with fewer than ``enough`` passages take the limit of their
+    neighbours. Longer texts score higher, so no limit exceeds that of a longer
+    text. Without any passages the limit is zero.
+    """
+    known = [k for k in range(SIZES) if (sizes == k).sum() >= enough]
+    if not known:
+        return np.zeros(SIZES)
+    limits = np.array([np.quantile(scores[sizes == k], 0.01) for k in known]) / 2
+    return np.interp(range(SIZES), known, np.minimum.accumulate(limits[::-1])[::-1])
+
+
+def fit_languages(labelled: DataFrame, per_language: int = 200, clusters: int = 4) -> LanguageModel:
     """Learn centroids from ``doc_id``, ``text`` and ``lang``.
 
     The sample is bounded: the ``per_language`` documents of each language that
-    come first by a hash of their id. Only their fixed-size count vectors reach
-    the driver. A text is rejected when its cosine distance to every centroid
-    exceeds ``max_distance``; the default rejects only texts that share next to
-    nothing with any learned language, so short clean texts stay.
+    come first by a hash of their id. Only their fixed-size count vectors and a
+    few short passages reach the driver. How near a text must come to a
+    language is learnt too: each half of the sample is compared with centroids
+    of the other half, by length, as short texts share less with any centroid.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
@@ -89,22 +133,33 @@ def fit_languages(labelled: DataFrame, per_language: int = 200, clusters: int =
         for rows in batches:
             for i in range(0, len(rows), ROWS_AT_ONCE):
                 part = rows.iloc[i : i + ROWS_AT_ONCE]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "lang": part["lang"], "counts": [c.tobytes() for c in gram_counts(list(part["text"]))]})
+                counts = [c.tobytes() for c in gram_counts(list(part["text"]))]
+                yield pd.DataFrame({"doc_id": part["doc_id"], "lang": part["lang"], "counts": counts, "passages": part["text"].map(passages)})
 
     sample = (
         labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
         .join(F.broadcast(chosen), "doc_id", "left_semi")
-        .mapInPandas(count, "doc_id long, lang string, counts binary").toPandas().sort_values(["lang", "doc_id"])
+        .mapInPandas(count, "doc_id long, lang string, counts binary, passages array<string>").toPandas().sort_values(["lang", "doc_id"])
     )
     if sample.empty:
-        return LanguageModel(np.array([UNKNOWN], object), np.zeros((1, FEATURES), np.float32), np.ones(FEATURES, np.float32), max_distance)
+        return LanguageModel(np.array([UNKNOWN], object), np.zeros((1, FEATURES), np.float32), np.ones(FEATURES, np.float32), np.zeros((1, SIZES)))
     counts = np.stack([np.frombuffer(c, np.float32) for c in sample["counts"]])
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 0.1
-    model = LanguageModel(np.array([]), np.array([]), idf, max_distance)
+    model = LanguageModel(np.array([]), np.array([]), idf, np.array([]))
     rows, of = model.vectors(counts), sample["lang"].to_numpy()
-    groups = [(lang, centres(rows[of == lang], clusters)) for lang in sorted(set(of))]
-    model.languages = np.array([lang for lang, c in groups for _ in c], object)
-    model.centroids = np.concatenate([c for _, c in groups]).astype(np.float32)
+    model.languages, model.centroids = learn_centroids(rows, of, clusters)
+    seen = {lang: ([], []) for lang in set(of)}
+    half = np.arange(len(of)) % 2 == 0
+    for own in (half, ~half) if len(of) > 1 else ():
+        languages, centroids = learn_centroids(rows[~own], of[~own], clusters)
+        for lang in set(of[own]) & set(languages):
+            texts = [p for ps in sample["passages"][own & (of == lang)] for p in ps]
+            for i in range(0, len(texts), ROWS_AT_ONCE):
+                part = gram_counts(texts[i : i + ROWS_AT_ONCE])
+                seen[lang][0].extend((model.vectors(part) @ centroids[languages == lang].T).max(axis=1))
+                seen[lang][1].extend(size_class(part))
+    least = {lang: least_scores(np.array(scores), np.array(sizes)) for lang, (scores, sizes) in seen.items()}
+    model.least = np.stack([least[lang] for lang in model.languages])
     return model
 
 
@@ -112,6 +167,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``rejected`` to every row of ``docs``, read from ``text`` alone.
 
     A text that is null or has no letter is ``und``, scores 0 and is rejected.
+    So is, with its nearest language and score, one that is farther from it than
+    that language's own texts of such length are.
     Texts of any length are read whole. Ties go to the language first in
     alphabetical order, repeated rows get equal answers, an empty table gives
     no rows, and columns named like the added ones are replaced.
