@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.rows import documents
 
 
+def test_unlabelled_documents_stay(spark):
+    docs = documents(spark).withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == docs.count() - 3  # the texts without a letter
+
+
 def test_stages_hand_on_documents(spark):
     docs = table = documents(spark)
     counts = []

@@ -122,6 +122,8 @@ def fit_languages(labelled: DataFrame, per_language: int = 200, clusters: int =
     few short passages reach the driver. How near a text must come to a
     language is learnt too: each half of the sample is compared with centroids
     of the other half, by length, as short texts share less with any centroid.
+    Without any labelled text nothing is known to be far, so the model rejects
+    only texts without a letter and calls all others ``und``.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
