@@ -27,6 +27,13 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def byte_of_character() -> dict[str, int]:
+    """The byte that each character stands for in the vocabulary files of byte-level tokenizers."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves
+    others = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 class Tokens(dict):
     """Token ids, as little-endian 32-bit bytes, of a space and the characters up to the next space.
 
@@ -47,9 +54,7 @@ class Tokens(dict):
         self.added = {t["content"]: struct.pack("<I", t["id"]) for t in content["added_tokens"]}
         longest_first = sorted(self.added, key=len, reverse=True)
         self.parts = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
-        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that the file shows as themselves
-        others = [b for b in range(256) if b not in shown]
-        byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(others)}
+        byte = byte_of_character()
         ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if all(c in byte for c in token) and token not in self.added}
         self.encode = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 

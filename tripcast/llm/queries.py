@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripcast.llm.alignment import align_tokens
+from tripcast.llm.collocations import collocations
 from tripcast.llm.digest_index import DigestIndex, find_copies
 from tripcast.llm.language import fit_languages, identify_languages
 from tripcast.llm.licences import scan_licences
 from tripcast.llm.mixing import mix_sources
 from tripcast.llm.packing import pack
+from tripcast.llm.quality import BASE, MEASURES, STANDARD, fails, ledger
 from tripcast.llm.repeats import remove_repeats
 from tripcast.llm.simhash import near_copies
 from tripcast.llm.toxicity import fit_toxicity, score_toxicity
@@ -80,3 +83,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint over four-word shingles and its group within four bits."""
     return near_copies(table(spark, folder, "documents"), words=4, distance=4)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how common its links are in all of them."""
+    return align_tokens(table(spark, folder, "documents"))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality measurements and whether the standard policy keeps it."""
+    marked = ledger(table(spark, folder, "documents"))
+    return marked.select("doc_id", *MEASURES, "failures", fails(BASE).alias("base_failed"), (~fails(STANDARD)).alias("kept"))
+
+
+def fixed_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(table(spark, folder, "documents"))
