@@ -79,6 +79,7 @@ class Aligner:
         byte = byte_of_character()
         self.a_bytes = {i: bytes(byte[c] for c in token) if all(c in byte for c in token) else token.encode() for token, i in vocabulary.items()}
         self.b_bytes = [self.piece_bytes(self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
+        self.signed = [f"{i}{sign}" for number, last in ((len(self.a_bytes), "|"), (len(self.b_bytes), ";")) for i in range(number) for sign in (",", last)]
         self.known: dict[str, Stretch | None] = {}
         self.characters = 0
 
@@ -105,6 +106,14 @@ class Aligner:
         ends = np.array([0, *[p.end + 1 for p in pieces]], np.int64)  # each span begins where the last one ends
         return np.array(ids, np.int64), byte_ends(ends[:-1], ends[1:], np.array([*map(len, decoded)], np.int64)), b"".join(decoded)
 
+    def group_texts(self, a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray, common: np.ndarray) -> list[str]:
+        """Every id with the sign that follows it, group by group, those of A first."""
+        a_group, b_group = np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = 2 * a + (common[a_group] == a_ends)
+        order[np.arange(len(b)) + np.searchsorted(a_group, b_group, side="right")] = 2 * (b + len(self.a_bytes)) + (common[b_group] == b_ends)
+        return [self.signed[i] for i in order.tolist()]
+
     def align(self, stretches: list[str]) -> None:
         """Remember the alignment of ``stretches``, which are tokenised as one text; None where bytes get lost."""
         text = "".join(stretches)
@@ -124,15 +133,10 @@ class Aligner:
         keys = a[np.searchsorted(a_ends, every)] << 32 | b[np.searchsorted(b_ends, every)]
         edges = np.cumsum([len(data) if len(stretches) == 1 else len(s.encode()) for s in stretches])
         in_a, in_b, in_all, in_common = (np.searchsorted(ends, edges, side="right").tolist() for ends in (a_ends, b_ends, every, common))
-        a_cuts, b_cuts = (np.searchsorted(ends, common, side="right").tolist() for ends in (a_ends, b_ends))
-        a_ids, b_ids = [*map(str, a.tolist())], [*map(str, b.tolist())]
-        groups, i, j = [], 0, 0
-        for m, n in zip(a_cuts, b_cuts):
-            groups.append(f"{','.join(a_ids[i:m])}|{','.join(b_ids[j:n])}")
-            i, j = m, n
+        texts = self.group_texts(a, a_ends, b, b_ends, common)
         i = j = k = g = 0
         for stretch, m, n, o, h in zip(stretches, in_a, in_b, in_all, in_common):
-            self.known[stretch] = Stretch(";".join(groups[g:h]), (m - i, n - j, h - g, o - k), keys[k:o].copy())
+            self.known[stretch] = Stretch("".join(texts[i + j : m + n])[:-1], (m - i, n - j, h - g, o - k), keys[k:o].copy())
             i, j, k, g = m, n, o, h
 
     def prepare(self, stretches: set[str]) -> None:
