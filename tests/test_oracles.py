@@ -58,6 +58,12 @@ JOBS = {
     "resend_corrections": jobs.resend_corrections,
     "ingest_row_counts": jobs.ingest_row_counts,
     "refresh_warehouse": jobs.refresh_warehouse,
+    "taxi_data_history": jobs.taxi_data_history,
+    "trip_weather_as_of_pickup": jobs.trip_weather_as_of_pickup,
+    "trip_cube": jobs.trip_cube,
+    "trips_under_way": jobs.trips_under_way,
+    "daily_taxis_needed": jobs.daily_taxis_needed,
+    "unusual_fares": jobs.unusual_fares,
     "late_trip_restatement": jobs.late_trip_restatement,
 }
 

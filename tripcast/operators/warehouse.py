@@ -19,7 +19,7 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -202,6 +202,21 @@ class Warehouse:
         log.info("load into %s: %s", spec.name, report)
         return report
 
+    def rewrite_partitions(self, spec: TableSpec, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the partitions that ``batch`` reaches into by ``merge(their rows, batch)``.
+
+        Each partition holds either its old or its new rows after a failure, so
+        ``merge`` must give the same rows when the batch is offered again.
+        """
+        self.ensure(spec)
+        staged, staging = self._stage(spec.name, batch)
+        reached = staged.select(*spec.partition_by).distinct()
+        stored = self._touched_partitions(spec, self.table(spec.name), staged).join(reached, list(spec.partition_by), "left_semi")
+        merged, folder = self._stage(spec.name, self._conform(spec, merge(stored, staged)))
+        self._overwrite_partitions(spec, merged)
+        self._remove(folder)
+        self._remove(staging)
+
     def _load_beside(self, spec: TableSpec, batch: DataFrame, on_conflict: str, report: LoadReport) -> None:
         """Load a staged batch into a table that has rows."""
         keys = list(spec.key)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.operators.warehouse import Warehouse
-from tripcast.plans import demand, inputs, loads, marts, reports, trips, weather
+from tripcast.plans import demand, fleet, history, inputs, loads, marts, peers, reports, trips, weather
 from tripcast.plans.exports import read_export_lines, write_taxi_data_csv
 from tripcast.plans.restatement import apply_late_trips
 from tripcast.plans.weather_profile import weather_field_profile
@@ -25,6 +25,7 @@ from tripcast.schemas import (
     HIGH_VALUE_CUSTOMERS,
     REJECTED_TRIPS,
     TAXI_DATA,
+    TAXI_DATA_HISTORY,
     TRIP_ENRICHED,
     TRIP_KEY,
     TRIP_SUMMARY_PER_HOUR,
@@ -148,6 +149,14 @@ def taxi_data_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_export_lines(spark, out)
 
 
+def taxi_data_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each loaded trip: the monthly file is delivery 1, the late file delivery 2."""
+    wh = _warehouse(spark, "taxi_data_history")
+    for delivery, raw in enumerate((inputs.trip_records(spark, source_dir), inputs.trip_resends(spark, source_dir)), start=1):
+        history.add_delivery(wh, trips.clean_trips(raw), delivery)
+    return wh.table(TAXI_DATA_HISTORY.name)
+
+
 def fact_taxi_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the fact table from the monthly file and return it."""
     wh = _warehouse(spark, "fact_taxi_trips")
@@ -229,6 +238,17 @@ def trip_enriched_latest_weather(spark: SparkSession, source_dir: str) -> DataFr
     return _enriched_latest(spark, source_dir)
 
 
+def trip_weather_as_of_pickup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every trip once, with the weather last observed when it began."""
+    seen = weather.dim_weather(_landed(spark, source_dir), carry=("landed_at", "file_name"))
+    return marts.trip_weather_as_of_pickup(_fact(spark, source_dir), seen)
+
+
+def trip_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trip totals by day, pickup zone and weather, with every subtotal."""
+    return marts.trip_cube(_enriched_latest(spark, source_dir))
+
+
 def trip_summary_per_hour(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the hourly summary table and return it in its stored order."""
     wh = _warehouse(spark, "trip_summary_per_hour")
@@ -382,6 +402,27 @@ def zone_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return demand.zone_demand_forecast(_fact(spark, source_dir), inputs.FILE_MONTH, last_week, inputs.FILE_MONTH_END)
 
 
+def trips_under_way(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips on the road at every minute of the file month."""
+    return fleet.trips_under_way(_fact_times(spark, source_dir), inputs.FILE_MONTH, inputs.FILE_MONTH_END)
+
+
+def daily_taxis_needed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fewest taxis that each zone must hold at the start of each day."""
+    return fleet.daily_taxis_needed(_fact(spark, source_dir))
+
+
+def unusual_fares(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips whose fare is far from that of trips with their length and rate code."""
+    return peers.unusual_fares(inputs.trip_records(spark, source_dir))
+
+
+def trip_duration_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected minutes of the trips of the month's last week, learnt from the weeks before."""
+    last_week = inputs.FILE_MONTH_END - dt.timedelta(days=7)
+    return peers.trip_duration_estimate(inputs.trip_records(spark, source_dir), inputs.FILE_MONTH, last_week, inputs.FILE_MONTH_END)
+
+
 # Reports over the trip table and the raw files
 
 

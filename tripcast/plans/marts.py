@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripcast.functions.trip_functions import hour_start
-from tripcast.operators.joins import DEFAULT_BROADCAST_ROWS, join_weather_by_hour
+from tripcast.operators.as_of import join_as_of
+from tripcast.operators.joins import DEFAULT_BROADCAST_ROWS, WEATHER_COLUMNS, join_weather_by_hour
 
 
 def trip_enriched(fact: DataFrame, dim: DataFrame, weather_row_bound: int | None = None,
@@ -52,6 +53,40 @@ def trip_summary_per_hour_latest_weather(enriched_latest: DataFrame) -> DataFram
     return summary.orderBy(F.asc_nulls_last("pickup_hour"))
 
 
+def trip_cube(enriched_latest: DataFrame) -> DataFrame:
+    """Trip totals by pickup date, zone and weather category, with every subtotal.
+
+    ``all_dates``, ``all_zones`` and ``all_weather`` say which dimensions a row adds up;
+    a NULL category without its mark means trips without weather. Trips are
+    summed once to the finest level, and only its rows go into the subtotals.
+    """
+    finest = enriched_latest.groupBy(F.to_date("pickup_time").alias("pickup_date"), "pickup_zone", "weather_category").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("trip_duration").alias("minutes"), F.count("tip_percent").alias("tipped"), F.sum("tip_percent").alias("tips")
+    )
+    return finest.cube("pickup_date", "pickup_zone", "weather_category").agg(
+        (F.grouping("pickup_date") == 1).alias("all_dates"),
+        (F.grouping("pickup_zone") == 1).alias("all_zones"),
+        (F.grouping("weather_category") == 1).alias("all_weather"),
+        F.sum("trips").alias("trip_count"),
+        F.try_divide(F.sum("minutes"), F.sum("trips")).alias("avg_trip_duration"),
+        F.try_divide(F.sum("tips"), F.sum("tipped")).alias("avg_tip_percent"),
+    )
+
+
+def trip_weather_as_of_pickup(fact: DataFrame, observations: DataFrame) -> DataFrame:
+    """Every trip once, with the weather last observed when it began.
+
+    ``observations`` are rows of the weather dimension with ``landed_at`` and
+    ``file_name``, which decide between observations of one time.
+    """
+    seen = observations.select("timestamp", "landed_at", "file_name", *WEATHER_COLUMNS)
+    joined = join_as_of(fact, seen, "pickup_time", "timestamp", ties=("landed_at", "file_name"))
+    age = F.unix_timestamp("pickup_time") - F.unix_timestamp("event.timestamp")
+    return joined.select(
+        *fact.columns, *(F.col(f"event.{c}") for c in WEATHER_COLUMNS), F.col("event.timestamp").alias("observed_at"), age.alias("weather_age_seconds")
+    )
+
+
 def tips_by_payment_type(enriched: DataFrame) -> DataFrame:
     """Per payment label, over rows with a tip percent: rows, summed and mean tip percent."""
     tipped = enriched.filter(F.col("tip_percent").isNotNull())

@@ -125,6 +125,13 @@ TAXI_DATA = TableSpec(
     partition_by=("pickup_date",),
 )
 
+TAXI_DATA_HISTORY = TableSpec(
+    "taxi_data_history",
+    TAXI_DATA.columns[:-1] + (("valid_from", "INT"), ("valid_to", "INT")),
+    key=TAXI_DATA.key + ("valid_from",),
+    partition_by=TAXI_DATA.partition_by,
+)
+
 FACT_TAXI_TRIPS = TableSpec(
     "fact_taxi_trips",
     (
