@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tests.builders import trips
 from tripcast.operators.checks import DataCheckError
 from tripcast.operators.warehouse import Warehouse
-from tripcast.plans import exports, inputs, jobs, loads, trips as trip_plans
+from tripcast.plans import exports, inputs, jobs, loads, weather, trips as trip_plans
 from tripcast.plans.restatement import apply_late_trips
-from tripcast.schemas import TAXI_DATA, TRIP_KEY
+from tripcast.schemas import FACT_TAXI_TRIPS, TAXI_DATA, TRIP_KEY
 
 # Made-up trips for the test: a monthly file and a late file sharing one key.
 MONTHLY = [
@@ -149,7 +149,7 @@ def test_refresh_from_a_folder_of_json_files(spark, sf001, tmp_dir):
     for name in ("weather_data", "dim_weather", "trip_summary_per_hour"):
         assert sorted(map(tuple, first.table(name).collect()), key=str) == sorted(map(tuple, second.table(name).collect()), key=str)
     for name in ("fact_taxi_trips", "dim_weather"):
-        assert spark.table(f"source_{name}").count() == same.row_counts[name]
+        assert spark.table(f"{second.database}.source_{name}").count() == same.row_counts[name]
 
 
 def test_quarantine_counts_add_up(spark, sf01):
@@ -260,3 +260,65 @@ def test_late_file_applied_again_changes_nothing(spark, sf001, tmp_dir):
     assert apply_late_trips(wh, delivered, late).isEmpty()
     stored, rebuilt = wh.table("fact_taxi_trips"), trip_plans.fact_taxi_trips(delivered)
     assert stored.count() == rebuilt.count() and stored.exceptAll(rebuilt).isEmpty()
+
+
+def summary_warehouse(spark, source, root):
+    wh = Warehouse(spark, root)
+    loads.build_fact_table(wh, inputs.trip_records(spark, source))
+    loads.load_dim_weather(wh, inputs.weather_files(spark, source))
+    loads.build_marts(wh)
+    return wh
+
+
+def test_restatement_survives_a_failure_after_each_write(spark, sf001, tmp_dir, monkeypatch):
+    late = inputs.trip_resends(spark, sf001)
+    delivered = inputs.trip_records(spark, sf001).unionByName(late)
+    content = lambda df: sorted(map(str, df.collect()))
+    whole = content(apply_late_trips(summary_warehouse(spark, sf001, f"{tmp_dir}/whole"), delivered, late))
+    wh = summary_warehouse(spark, sf001, f"{tmp_dir}/broken")
+    refresh, written = wh.full_refresh, []
+
+    def fail_after(spec, df):
+        refresh(spec, df)
+        written.append(spec.name)
+        raise OSError(f"made to fail after {spec.name}")
+
+    monkeypatch.setattr(wh, "full_refresh", fail_after)
+    with pytest.raises(OSError):
+        apply_late_trips(wh, delivered, late)
+    monkeypatch.setattr(wh, "full_refresh", lambda spec, df: fail_after(spec, df) if spec.name == "trip_summary_per_hour" else refresh(spec, df))
+    with pytest.raises(OSError):
+        apply_late_trips(wh, delivered, late)
+    monkeypatch.setattr(wh, "full_refresh", refresh)
+    assert written == ["fact_taxi_trips", "trip_summary_per_hour"]
+    assert content(apply_late_trips(wh, delivered, late)) == whole
+    assert apply_late_trips(wh, delivered, late).isEmpty()
+
+
+def test_tables_and_views_stay_readable_through_loads(spark, tmp_dir):
+    fact = lambda rows: trip_plans.fact_taxi_trips(trips(spark, rows))
+    wh = Warehouse(spark, f"{tmp_dir}/wh")
+    wh.full_refresh(FACT_TAXI_TRIPS, fact(MONTHLY))
+    wh.publish_staging_views([FACT_TAXI_TRIPS.name])
+    view = f"{wh.database}.source_fact_taxi_trips"
+    reader = wh.table(FACT_TAXI_TRIPS.name)
+    wh.full_refresh(FACT_TAXI_TRIPS, fact(MONTHLY + LATE[1:]))
+    assert reader.count() == 2  # planned before the refresh, run after it
+    assert spark.table(view).count() == 3 and spark.newSession().table(view).count() == 3
+    wh.keyed_load(FACT_TAXI_TRIPS, fact(LATE[:1]), on_conflict="upsert")
+    assert spark.newSession().table(view).columns == reader.columns and spark.table(view).count() == 3
+    again = Warehouse(spark, f"{tmp_dir}/wh")  # another catalog database over the same files
+    again.ensure(FACT_TAXI_TRIPS)
+    again.publish_staging_views()
+    assert spark.table(f"{again.database}.source_fact_taxi_trips").count() == 3
+
+
+def test_closing_a_month_ends_like_a_full_rebuild(spark, sf001):
+    found = {r["relation"]: (r["provisional_rows"], r["final_rows"]) for r in jobs.close_month(spark, sf001).collect()}
+    early = inputs.weather_files(spark, sf001).where("landed_at < timestamp'2031-02-01'")
+    assert found["weather_data"] == (weather.weather_data(early).count(), jobs.weather_data(spark, sf001).count())
+    assert found["taxi_data"] == (jobs.load_taxi_data(spark, sf001).count(), jobs.taxi_data_upsert(spark, sf001).count())
+    assert found["fact_taxi_trips"][1] == jobs.fact_taxi_trips_all_files(spark, sf001).count()
+    for name in ("fact_taxi_trips", "dim_weather"):
+        assert found[f"source_{name}"] == found[name]
+    assert len(found) == 9

@@ -30,7 +30,7 @@ def test_staging_views(spark, tmp_dir):
     wh = Warehouse(spark, tmp_dir)
     wh.ensure_all([TAXI_DATA, FACT_TAXI_TRIPS])
     assert sorted(wh.publish_staging_views()) == ["source_fact_taxi_trips", "source_taxi_data"]
-    assert spark.sql("SELECT count(*) AS n FROM source_fact_taxi_trips").first().n == 0
+    assert spark.sql(f"SELECT count(*) AS n FROM {wh.database}.source_fact_taxi_trips").first().n == 0
 
 
 def test_cli_clean_trips(spark, sf001, tmp_dir, capsys):

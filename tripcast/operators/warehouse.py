@@ -4,7 +4,8 @@ Each table is declared with typed DDL (``VARCHAR(n)`` columns are checked by
 Spark on insert). Its files lie in a numbered version folder, ``<table>/v000001``
 and so on. A full refresh writes the next version and switches the table to it
 only when all of it is written, so a refresh that fails or is rejected leaves
-the old rows in place. A new session that declares the same warehouse finds
+the old rows in place. The version before stays until the next refresh, for
+queries that still read it. A new session that declares the same warehouse finds
 each table's latest complete version. Keys are not enforced by Parquet; the
 keyed load enforces them before it appends.
 
@@ -54,7 +55,8 @@ class Warehouse:
         self.database = database or f"tripcast_{uuid.uuid4().hex[:12]}"
         self._specs: dict[str, TableSpec] = {}
         self._folders: dict[str, str] = {}
-        self._made = set() if self._exists(self.root) else {self.root}
+        self._retired: dict[str, str] = {}
+        self._made = set() if self.exists(self.root) else {self.root}
         if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", self.database):
             raise ValueError(f"bad database name: {self.database}")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog'")
@@ -74,10 +76,14 @@ class Warehouse:
     def _file_system(self, path):
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _exists(self, folder: str) -> bool:
+    def exists(self, folder: str) -> bool:
         path = self._hadoop_path(folder)
         return self._file_system(path).exists(path)
 
+    def is_written(self, folder: str) -> bool:
+        """Whether Spark has written ``folder`` to the end."""
+        return self.exists(f"{folder}/_SUCCESS")
+
     def _remove(self, folder: str) -> None:
         """Delete a folder that this object made."""
         path = self._hadoop_path(folder)
@@ -104,7 +110,7 @@ class Warehouse:
         # Parquet tables cannot enforce a key; the definition records it for readers.
         keyed = f" TBLPROPERTIES ('primary_key' = '{','.join(spec.key)}')" if spec.key else ""
         self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({spec.ddl()}) USING parquet{partitioned} LOCATION '{folder}'{keyed}")
-        if spec.partition_by and self._exists(folder):
+        if spec.partition_by and self.exists(folder):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
 
     def ensure(self, spec: TableSpec) -> None:
@@ -129,10 +135,16 @@ class Warehouse:
         return df.select(*spec.column_names) if spec else df
 
     def publish_staging_views(self, names: Iterable[str] | None = None, prefix: str = "source_") -> list[str]:
-        """Publish a pass-through view ``prefix + name`` of the given tables, or of every declared one."""
+        """Publish a pass-through view ``prefix + name`` of the given tables, or of every declared one.
+
+        The views belong to the warehouse's database, so every session over the
+        catalog sees them. They name their table, not its files, and stay valid
+        through every later load.
+        """
         views = {f"{prefix}{name}": name for name in (self._specs if names is None else names)}
         for view, name in views.items():
-            self.table(name).createOrReplaceTempView(view)
+            columns = ", ".join(f"`{c}`" for c in self._specs[name].column_names)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS SELECT {columns} FROM {self.qualified(name)}")
         return list(views)
 
     def _conform(self, spec: TableSpec, df: DataFrame) -> DataFrame:
@@ -151,7 +163,9 @@ class Warehouse:
 
         The rows go to a new version through a table of the same definition,
         so they are checked as they are written. Only then does the table
-        change over. The version before is deleted if this object made it.
+        change over, in one step of the catalog unless it is partitioned. The
+        version before stays for its readers; the one before that is deleted if
+        this object made it.
         """
         self.ensure(spec)
         folder, fresh = self._next_folder(spec.name), f"{spec.name}__next"
@@ -165,11 +179,15 @@ class Warehouse:
             raise
         finally:
             self.spark.sql(f"DROP TABLE {self.qualified(fresh)}")
-        self.spark.sql(f"DROP TABLE {self.qualified(spec.name)}")
-        self._create(spec.name, spec, folder)
-        before, self._folders[spec.name] = self._folders.get(spec.name), folder
-        if before in self._made:
-            self._remove(before)
+        if spec.partition_by:  # the catalog knows each partition's folder
+            self.spark.sql(f"DROP TABLE {self.qualified(spec.name)}")
+            self._create(spec.name, spec, folder)
+        else:
+            self.spark.sql(f"ALTER TABLE {self.qualified(spec.name)} SET LOCATION '{folder}'")
+        unread, self._retired[spec.name] = self._retired.get(spec.name), self._folders.get(spec.name)
+        self._folders[spec.name] = folder
+        if unread in self._made:
+            self._remove(unread)
         return observed_rows(obs)
 
     def append(self, spec: TableSpec, df: DataFrame) -> int:

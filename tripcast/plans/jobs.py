@@ -18,11 +18,13 @@ from tripcast.operators.warehouse import Warehouse
 from tripcast.plans import demand, fleet, history, inputs, loads, marts, peers, reports, trips, weather
 from tripcast.plans.exports import read_export_lines, write_taxi_data_csv
 from tripcast.plans.restatement import apply_late_trips
+from tripcast.plans.restatement import close_month as apply_late_files
 from tripcast.plans.weather_profile import weather_field_profile
 from tripcast.schemas import (
     DIM_WEATHER,
     FACT_TAXI_TRIPS,
     HIGH_VALUE_CUSTOMERS,
+    REFRESHED_TABLES,
     REJECTED_TRIPS,
     TAXI_DATA,
     TAXI_DATA_HISTORY,
@@ -486,16 +488,30 @@ def late_trip_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_run_dir(spark, "late_trip_restatement")
     trip_files = [inputs.trip_file_path(source_dir), inputs.resend_file_path(source_dir)]
     wh, _ = loads.refresh_warehouse(spark, trip_files[0], inputs.weather_landing_path(source_dir), root)
-    return apply_late_trips(wh, read_trip_files(spark, trip_files), inputs.trip_resends(spark, source_dir))
+    return apply_late_trips(wh, read_trip_files(spark, trip_files), inputs.trip_resends(spark, source_dir), inputs.RESEND_FILE)
+
+
+def close_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh a provisional warehouse, close the month with the late files, and return every relation's rows after each.
+
+    The provisional load has the weather files that landed within the month. The
+    final rows are counted in a session of their own, as a report would read them.
+    """
+    root = new_run_dir(spark, "close_month")
+    trip_files = [inputs.trip_file_path(source_dir), inputs.resend_file_path(source_dir)]
+    wh, _ = loads.refresh_warehouse(spark, trip_files[0], inputs.weather_landing_path(source_dir), root, landed_before=inputs.FILE_MONTH_END)
+    relations = [*(t.name for t in REFRESHED_TABLES), *(f"source_{name}" for name in loads.STAGED_TABLES)]
+    count = lambda session: [session.table(f"{wh.database}.{name}").count() for name in relations]
+    provisional = count(spark)
+    apply_late_files(wh, read_trip_files(spark, trip_files), inputs.trip_resends(spark, source_dir), _landed(spark, source_dir))
+    return spark.createDataFrame(list(zip(relations, provisional, count(spark.newSession()))), "relation string, provisional_rows long, final_rows long")
 
 
 def warehouse_row_counts(spark: SparkSession, wh: Warehouse, views: Sequence[str] = ()) -> DataFrame:
     """Rows of every relation of a refreshed warehouse and of the given views, counted from what is stored."""
     relations = [("processed_trips", loads.read_processed_trips(spark, f"{wh.root}/processed_trips"))]
-    for name in ("taxi_data", "fact_taxi_trips", "weather_data", "dim_weather", "trip_enriched",
-                 "trip_summary_per_hour", "high_value_customers"):
-        relations.append((name, wh.table(name)))
-    relations += [(view, spark.table(view)) for view in views]
+    relations += [(spec.name, wh.table(spec.name)) for spec in REFRESHED_TABLES]
+    relations += [(view, spark.table(f"{wh.database}.{view}")) for view in views]
     counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("relation"), "row_count") for n, df in relations]
     out = counts[0]
     for c in counts[1:]:

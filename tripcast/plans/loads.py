@@ -4,10 +4,12 @@ both weather tables and the marts, and the refresh that runs them in order.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripcast.operators.checks import check_key_not_null, check_not_empty, check_required_columns, observe_rows, observed_rows
 from tripcast.operators.warehouse import LoadReport, Warehouse
@@ -176,11 +178,13 @@ def refresh_warehouse(
     database: str | None = None,
     processed_dir: str | None = None,
     weather_format: str = "table",
+    landed_before: dt.date | None = None,
 ) -> tuple[Warehouse, RefreshResult]:
     """Rebuild the whole warehouse, in order, from a trip file and the landed weather files.
 
     ``weather_landing`` is a Parquet table of landed files or, with
-    ``weather_format`` ``json``, the landing folder of JSON files itself.
+    ``weather_format`` ``json``, the landing folder of JSON files itself. With
+    ``landed_before``, only the files landed before that day are taken.
 
     Order: processed trip folder; taxi_data (keys already loaded are skipped,
     so a rerun adds nothing); the fact table; both weather tables; then
@@ -201,6 +205,8 @@ def refresh_warehouse(
     result.taxi_data_load = load_taxi_data(wh, read_processed_trips(spark, processed_dir), on_conflict="skip")
     result.row_counts["fact_taxi_trips"] = build_fact_table(wh, raw)
     landed = WEATHER_READERS[weather_format](spark, weather_landing)
+    if landed_before:
+        landed = landed.where(F.col("landed_at") < F.lit(str(landed_before)).cast("timestamp"))
     weather_rows = build_weather_tables(wh, landed)
     result.row_counts["weather_data"] = weather_rows["weather_data"]
     result.row_counts["dim_weather"] = weather_rows["dim_weather"]

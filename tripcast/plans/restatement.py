@@ -28,7 +28,30 @@ def restated_hours(fact: DataFrame, rows: DataFrame) -> DataFrame:
     return changed.select(hour_start("pickup_time").alias("pickup_hour")).distinct()
 
 
-def apply_late_trips(wh: Warehouse, delivered: DataFrame, late: DataFrame) -> DataFrame:
+def close_month(wh: Warehouse, delivered: DataFrame, late: DataFrame, landed: DataFrame) -> None:
+    """Bring a provisional warehouse to its final state with the late trips and all landed weather files.
+
+    ``delivered`` holds every raw trip row so far, those of ``late`` included. Each
+    table changes over when its new rows are complete, so reports can go on
+    reading tables and staging views. Doing it again leaves the same tables.
+    """
+    check_key_not_null(late, TRIP_KEY, "late trip file")
+    loads.load_taxi_data(wh, trips.clean_trips(late), on_conflict="upsert")
+    wh.keyed_load(FACT_TAXI_TRIPS, late_fact_rows(delivered, late), on_conflict="upsert")
+    loads.build_marts(wh, loads.build_weather_tables(wh, landed)["dim_weather"])
+
+
+def restatement_notes(wh: Warehouse, name: str) -> str:
+    """The folder for what the load of late file ``name`` must remember: that of an unfinished load, or a new one."""
+    attempt = 1
+    while wh.is_written(f"{(folder := f'{wh.root}/_restated/{name}/{attempt:04d}')}/finished") or (
+        wh.exists(folder) and not wh.is_written(f"{folder}/before")
+    ):
+        attempt += 1
+    return folder
+
+
+def apply_late_trips(wh: Warehouse, delivered: DataFrame, late: DataFrame, name: str = "late") -> DataFrame:
     """Bring the fact table and the marts up to date with ``late``; return the hourly figures it restates.
 
     ``delivered`` holds every raw trip row so far, those of ``late`` included:
@@ -37,15 +60,24 @@ def apply_late_trips(wh: Warehouse, delivered: DataFrame, late: DataFrame) -> Da
     summary in the restated hours, with its figures before and after; a row that
     is new had no trips before. Applying the same file again changes no table
     and returns no rows.
+
+    The restated hours and the old summary are written under the file's ``name``
+    before any table changes. If the load fails after that, the next call with
+    this name goes on from them and still returns the whole answer.
     """
     check_key_not_null(late, TRIP_KEY, "late trip file")
     shared_dir(wh.spark)  # where checkpoints go
     rows = late_fact_rows(delivered, late).checkpoint()
-    hours = restated_hours(wh.table(FACT_TAXI_TRIPS.name), rows).checkpoint()
-    before = wh.table(TRIP_SUMMARY_PER_HOUR.name).checkpoint()
+    notes = restatement_notes(wh, name)
+    if not wh.exists(notes):
+        restated_hours(wh.table(FACT_TAXI_TRIPS.name), rows).write.parquet(f"{notes}/hours")
+        wh.table(TRIP_SUMMARY_PER_HOUR.name).write.parquet(f"{notes}/before")
     wh.keyed_load(FACT_TAXI_TRIPS, rows, on_conflict="upsert")
     loads.build_marts(wh)
-    return restated_figures(before, wh.table(TRIP_SUMMARY_PER_HOUR.name), hours)
+    before, hours = wh.spark.read.parquet(f"{notes}/before"), wh.spark.read.parquet(f"{notes}/hours")
+    restated = restated_figures(before, wh.table(TRIP_SUMMARY_PER_HOUR.name), hours).checkpoint()
+    hours.limit(0).write.parquet(f"{notes}/finished")
+    return restated
 
 
 def restated_figures(before: DataFrame, after: DataFrame, hours: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ def document_fields(body: str) -> list[dict]:
             continue
         found.update((p, "object" if isinstance(v, Members) else KINDS.get(type(v))) for p, v in inner)
         todo += inner
-    return [{"path": path, "kind": kind} for path, kind in found]
+    # A lone half of a surrogate pair is valid in JSON but has no UTF-8 form.
+    return [{"path": path, "kind": kind} for path, kind in {(p.encode("utf-8", "replace").decode(), k) for p, k in found}]
 
 
 def weather_field_profile(landed: DataFrame) -> DataFrame:

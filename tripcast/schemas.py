@@ -242,14 +242,7 @@ REJECTED_TRIPS = TableSpec(
     + (("reject_reason", "STRING"),),
 )
 
-WAREHOUSE_TABLES = (
-    TAXI_DATA,
-    FACT_TAXI_TRIPS,
-    WEATHER_DATA,
-    DIM_WEATHER,
-    TRIP_ENRICHED,
-    TRIP_SUMMARY_PER_HOUR,
-    HIGH_VALUE_CUSTOMERS,
-    REJECTED_TRIPS,
-    WEATHER_QUARANTINE,
-)
+# The tables that every refresh brings up to date, in the order of their dependence.
+REFRESHED_TABLES = (TAXI_DATA, FACT_TAXI_TRIPS, WEATHER_DATA, DIM_WEATHER, TRIP_ENRICHED, TRIP_SUMMARY_PER_HOUR, HIGH_VALUE_CUSTOMERS)
+
+WAREHOUSE_TABLES = (*REFRESHED_TABLES, REJECTED_TRIPS, WEATHER_QUARANTINE)
