@@ -24,3 +24,20 @@ def test_stages_hand_on_documents(spark):
     assert counts[1] < counts[0] and counts[2] <= counts[1]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, "")
     assert {r["doc_id"] for r in packed.collect()} == {r["doc_id"] for r in docs.collect()}
+
+
+def test_columns_named_like_the_stages_own_are_handed_on(spark):
+    own = {"score": 42.0, "lang_pred": "x", "rejected": True, "size": 7, "copies": 9, "digest": "d", "place": 3, "print": 5, "key": "k"}
+    table = documents(spark, 40).drop("size", "doc").select("*", *(F.lit(v).alias(c) for c, v in own.items()))
+    docs = table
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "")
+    assert docs.columns == table.columns and docs.count() > 0
+    assert docs.select(*own).distinct().collect() == [tuple(own.values())]
+
+
+def test_stages_take_an_empty_table(spark):
+    docs = documents(spark).limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, "")
+        assert docs.count() == 0

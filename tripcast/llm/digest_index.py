@@ -20,21 +20,36 @@ def text_digest(text: str = "text"):
 class DigestIndex:
     """A table of the digests seen so far, bucketed and sorted by digest.
 
-    Its folder outlives the session: opening it again, with the same number of
-    buckets, goes on with what it holds. Joins with it shuffle only the new
-    side, as long as the session has no more shuffle partitions than buckets.
+    Its folder outlives the session: opening it again goes on with what it
+    holds, in the number of buckets that it was made with. Joins with it shuffle
+    only the new side, as long as the session has no more shuffle partitions
+    than buckets.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None, buckets: int | None = None):
         self.spark = spark
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.name = f"text_digests_{uuid.uuid4().hex[:12]}"
         path = path or fresh_dir(spark, "digests")
+        self.buckets = self.stored_buckets(path, buckets)
         spark.sql(
             f"CREATE TABLE {self.name} (digest BINARY, keep_id BIGINT, keep_line BIGINT, batch STRING) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{path}'"
         )
 
+    def stored_buckets(self, path: str, asked: int | None) -> int:
+        """The bucket count noted in the index's folder; a new index notes the one asked for, or the session's."""
+        path_of = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        folder = path_of(path)
+        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+        noted = [int(name.removeprefix("_buckets_")) for name in names if name.startswith("_buckets_")]
+        if noted and asked not in (None, noted[0]):
+            raise ValueError(f"the index has {noted[0]} buckets, not {asked}")
+        if not noted:
+            noted = [asked or int(self.spark.conf.get("spark.sql.shuffle.partitions"))]
+            files.create(path_of(folder, f"_buckets_{noted[0]}")).close()
+        return noted[0]
+
     def table(self) -> DataFrame:
         return self.spark.table(self.name)
 
@@ -42,7 +57,7 @@ class DigestIndex:
         entries.select("digest", "keep_id", "keep_line", "batch").repartition(self.buckets, "digest").write.insertInto(self.name)
 
 
-def find_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
+def find_copies(docs: DataFrame, index: DigestIndex, batch: str | None = None) -> DataFrame:
     """Find the copies among ``docs`` (``doc_id``, ``text``) and what the index knows, and add the new texts to it.
 
     Returns one row per row of ``docs``: ``doc_id``, ``keep_id``, ``group_size``
@@ -52,11 +67,13 @@ def find_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     rows stays. If the index has the text already, none stays and ``keep_id`` is
     the one kept earlier. Null texts are empty ones. Other columns aren't read.
 
+    A batch with a name can be run again after a failure: what it had added
+    itself doesn't count as known, so it gives the same rows.
+
     Texts are read once. Copies are combined by digest before the shuffle, new
     digests come from a sort-merge anti-join, and adaptive execution splits a
     text that very many rows share when rows learn their group.
     """
-    batch = uuid.uuid4().hex
     seen = staged(
         docs.select(
             F.col("doc_id").cast("long").alias("doc_id"), text_digest().alias("digest"),
@@ -66,20 +83,23 @@ def find_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     )
     best = F.min(F.struct(-F.col("size"), F.col("doc_id").isNull(), F.col("doc_id").alias("doc_id"), F.col("line").alias("line")))
     groups = seen.groupBy("digest").agg(F.count("*").alias("group_size"), best.alias("best"))
-    new = groups.hint("merge").join(index.table(), "digest", "left_anti")
-    index.append(staged(new.select("digest", F.col("best.doc_id").alias("keep_id"), F.col("best.line").alias("keep_line"), F.lit(batch).alias("batch")), "digests-new"))
+    own = batch or uuid.uuid4().hex
+    older = index.table().where(F.col("batch") != own)
+    first = groups.hint("merge").join(older, "digest", "left_anti").select("digest", "group_size", F.col("best.doc_id").alias("keep_id"), F.col("best.line").alias("keep_line"))
+    new = staged(first, "digests-new")
+    missing = new.hint("merge").join(index.table(), "digest", "left_anti") if batch else new
+    index.append(missing.withColumn("batch", F.lit(own)))
     # Written first, so that the last join has plain shuffles on both sides, which can be split.
-    known = staged(seen.groupBy("digest").agg(F.count("*").alias("group_size")).join(index.table(), "digest"), "digests-known")
-    return seen.join(known, "digest").select(
-        "doc_id", "keep_id", "group_size",
-        ((F.col("batch") == batch) & (F.col("line") == F.col("keep_line"))).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"),
+    known = seen.groupBy("digest").agg(F.count("*").alias("group_size")).join(older.select("digest", "keep_id"), "digest")
+    resolved = staged(new.unionByName(known.withColumn("keep_line", F.lit(None).cast("long"))), "digests-known")
+    return seen.join(resolved, "digest").select(
+        "doc_id", "keep_id", "group_size", F.coalesce(F.col("line") == F.col("keep_line"), F.lit(False)).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")
     )
 
 
-def without_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
+def without_copies(docs: DataFrame, index: DigestIndex, batch: str | None = None) -> DataFrame:
     """The rows of ``docs`` that ``find_copies`` keeps, with all their columns."""
-    kept = find_copies(docs, index).where("kept").select(F.col("doc_id").alias("kept_id"), F.unhex("text_sha256").alias("kept_digest"))
+    kept = find_copies(docs, index, batch).where("kept").select(F.col("doc_id").alias("kept_id"), F.unhex("text_sha256").alias("kept_digest"))
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"), text_digest().alias("digest"))
     same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest"))
     return rows.join(kept, same, "left_semi").dropDuplicates(["id", "digest"]).select("doc.*")

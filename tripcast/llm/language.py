@@ -7,10 +7,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.llm.staging import in_small_batches
+from tripcast.llm.staging import first_by_hash, in_small_batches
 
 UNKNOWN = "und"
 FEATURES = 1 << 12  # buckets that three-byte sequences are hashed to
@@ -125,11 +125,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 200, clusters: int =
     Without any labelled text nothing is known to be far, so the model rejects
     only texts without a letter and calls all others ``und``.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        labelled.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang")
-        .withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= per_language).select("doc_id")
-    )
+    chosen = first_by_hash(labelled.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang"), "lang", per_language).select("doc_id")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:

@@ -21,11 +21,10 @@ BUCKET_BYTES = 64 << 20
 PERIOD = 183
 COVER = (0, 12, 19, 20, 22, 43, 60, 71, 76, 85, 89, 115, 121, 168)
 MIX = np.uint64(0x9E3779B97F4A7C15)
+RUN = 8
 BLOCKS = "block string, ids array<long>, sizes array<long>, data binary, marks binary, done_ids array<long>, done_sizes array<long>, done_digests array<string>"
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
-_symbols = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64)
-
 
 @functools.lru_cache(maxsize=4)
 def powers(base: int, bits: int) -> np.ndarray:
@@ -35,12 +34,32 @@ def powers(base: int, bits: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
+def scrambled_runs(data: bytes) -> np.ndarray:
+    """A number for the ``RUN`` bytes from each place.
+
+    Sums of single bytes' numbers agree for texts built from two alternating
+    characters; those of scrambled runs don't.
+    """
+    letters = np.frombuffer(data, np.uint8)
+    runs = np.zeros(max(0, len(data) - RUN + 1), np.uint64)
+    for k in range(RUN):
+        runs <<= np.uint64(8)
+        runs |= letters[k : k + len(runs)]
+    for shift in (32, 29):
+        runs ^= runs >> np.uint64(shift)
+        runs *= MIX
+    runs ^= runs >> np.uint64(32)
+    return runs
+
+
 def window_prints(data: bytes, length: int, at: np.ndarray) -> np.ndarray:
     """64-bit fingerprints of the ``length`` bytes from each place in ``at``, from running sums."""
     base, bits = int(MIX), max(len(data).bit_length(), BLOCK_BYTES.bit_length())
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_symbols[np.frombuffer(data, np.uint8)] * powers(base, bits)[: len(data)], out=sums[1:], dtype=np.uint64)
-    prints = (sums[at + length] - sums[at]) * powers(pow(base, -1, 1 << 64), bits)[at]
+    runs = scrambled_runs(data)
+    runs *= powers(base, bits)[: len(runs)]
+    sums = np.zeros(len(runs) + 1, np.uint64)
+    np.cumsum(runs, out=sums[1:], dtype=np.uint64)
+    prints = (sums[at + length - RUN + 1] - sums[at]) * powers(pow(base, -1, 1 << 64), bits)[at]
     prints = (prints ^ (prints >> np.uint64(32))) * MIX
     return prints ^ (prints >> np.uint64(29))
 

@@ -37,6 +37,20 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def first_by_hash(df: DataFrame, label: str, number: int) -> DataFrame:
+    """The ``number`` rows of each ``label`` value that come first by a hash of ``doc_id``.
+
+    A label's count tells below which hash they lie, so few other rows meet in
+    the task that puts them in order, however many rows and partitions there are.
+    """
+    place = F.xxhash64("doc_id")
+    ample = number + 6 * number**0.5 + 20
+    counts = df.groupBy(F.col(label).alias("of_label")).agg((F.least(F.lit(1.0), ample / F.count("*")) * 2.0**64 - 2.0**63).alias("most"))
+    near = df.join(counts, F.col(label) == F.col("of_label")).where(place <= F.col("most"))
+    order = Window.partitionBy(label).orderBy(place, "doc_id")
+    return near.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= number).select(*df.columns)
+
+
 def with_places(df: DataFrame, group: str, order: Sequence[str], place: str = "place") -> DataFrame:
     """Add each row's place (long, from 0) within its ``group`` value, in the order of ``order``.
 
