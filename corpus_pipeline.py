@@ -8,6 +8,7 @@ is written to the shared folder and read back by the next one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripcast.llm.digest_index import DigestIndex, without_copies
 from tripcast.llm.language import fit_languages, identify_languages
@@ -19,7 +20,8 @@ from tripcast.llm.staging import staged
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the language model, learnt from the labelled ones, rejects."""
-    return identify_languages(docs, fit_languages(docs)).where("NOT rejected").select(*docs.columns)
+    rows = docs.select("text", F.struct("*").alias("doc"))  # columns named like the model's own stay as they are
+    return identify_languages(rows, fit_languages(docs)).where("NOT rejected").select("doc.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
