@@ -36,9 +36,8 @@ def gram_counts(docs: DataFrame, longest: int) -> DataFrame:
     lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     pieces = docs.select(F.coalesce(F.col("lang"), F.lit("und")).alias("lang"), F.explode(F.split(lowered, PIECE_ENDS)).alias("piece"))
     words = F.filter(F.split("piece", BLANKS), lambda word: word != "")
-    grams = bound(words, lambda w: F.transform(w, lambda _, i: F.array_join(F.slice(w, i + 1, longest), " ")))
-    counted = pieces.select("lang", F.explode(grams).alias("phrase")).groupBy("lang", "phrase").agg(F.count("*").alias("count"))
-    return counted.withColumn("words", word_count(F.col("phrase")))
+    grams = bound(words, lambda w: F.transform(w, lambda word, i: F.concat_ws(" ", word, *(F.get(w, i + k) for k in range(1, longest)))))
+    return pieces.select("lang", F.explode(grams).alias("phrase")).groupBy("lang", "phrase").agg(F.count("*").alias("count"))
 
 
 def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
@@ -48,12 +47,13 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     with. What flows through such a node is its count: the edges that leave it
     and the pieces that end there. The same holds for each shorter length.
     """
-    phrase, words = F.col("phrase"), F.col("words")
-    begun = [F.when(words >= n, first_words(phrase, F.lit(n))) for n in range(1, longest)]
-    edge = F.when((words == longest) & (F.col("count") >= least), phrase)
-    nodes = gram_counts(docs, longest).select("lang", "count", F.explode(F.array_compact(F.array(*begun, edge))).alias("phrase"))
+    phrase = F.col("phrase")
+    begun = [first_words(phrase, F.lit(n)) for n in range(1, longest)]
+    nodes = [begun[0], *(F.when(more != fewer, more) for fewer, more in zip(begun, begun[1:]))]  # a short sequence has no more words
+    edge = F.when((F.col("count") >= least) & (phrase != begun[-1]), phrase)
+    nodes = gram_counts(docs, longest).select("lang", "count", F.explode(F.array(*nodes, edge)).alias("phrase")).where(phrase.isNotNull())
     counts = nodes.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).withColumn("words", word_count(phrase))
-    return staged(counts.where((F.col("count") >= least) | (words == 1)), "phrase-counts")
+    return staged(counts.where((F.col("count") >= least) | (F.col("words") == 1)), "phrase-counts")
 
 
 def passage_lengths(edges: DataFrame, longest: int) -> DataFrame:
