@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import landed, trips
 from tripcast.operators.checks import DataCheckError, check_key_not_null
 from tripcast.plans import marts, reports, trips as trip_plans, weather
+from tripcast.plans.weather_profile import weather_field_profile
 
 # Made-up trips and weather documents for the test; the last document is cut off on purpose.
 EDGE_TRIPS = [
@@ -217,3 +218,10 @@ def test_latest_weather_per_hour_breaks_ties_by_landing(spark):
     other = '{"dt": 1672567200, "weather": [{"main": "Rain"}]}'
     rows = weather.weather_latest_per_hour(landed(spark, [other, same])).collect()
     assert len(rows) == 1 and rows[0].weather_condition == "Clear" and rows[0].observations == 2
+
+
+def test_field_profile_takes_lone_surrogates(spark):
+    """Made up for the test: names and values with half of a surrogate pair, which JSON allows."""
+    bodies = [r'{"\ud800": 1, "a": "\udfff"}', r'{"a": {"\ud800b": null}}']
+    found = {(r["field_path"], r["files"], r["kind"]) for r in weather_field_profile(landed(spark, bodies)).collect()}
+    assert found == {("?", 1, "integer"), ("a", 2, "mixed"), ("a.?b", 0, "null")}
