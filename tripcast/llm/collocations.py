@@ -12,7 +12,7 @@ from tripcast.llm.staging import staged, with_places
 
 PIECE_ENDS = r"[.,;:!?\x0A-\x0D]"
 BLANKS = r"[\x20\x09]+"
-WORD_SCALE = 1_000_000
+SCORE_SCALE = 1_000_000
 
 
 def first_words(phrase: Column, number: Column) -> Column:
@@ -90,7 +90,7 @@ def passage_lengths(edges: DataFrame, longest: int) -> DataFrame:
     return ended.join(length, ["lang", "first"]).select("lang", "phrase", "passage_words").unionByName(firsts)
 
 
-def cut_scores(phrases: DataFrame, counts: DataFrame, longest: int) -> DataFrame:
+def cut_scores(phrases: DataFrame, counts: DataFrame) -> DataFrame:
     """The weakest cut of each phrase: how much more often its parts meet than their own counts explain.
 
     Whole numbers of up to 38 digits keep the scores exact for counts below 10^16.
@@ -100,7 +100,7 @@ def cut_scores(phrases: DataFrame, counts: DataFrame, longest: int) -> DataFrame
     part = lambda name, count: counts.select("lang", F.col("phrase").alias(name), F.col("count").alias(count))
     scored = cuts.join(part("left_part", "l"), ["lang", "left_part"]).join(part("right_part", "r"), ["lang", "right_part"])
     wide = lambda c: f"CAST({c} AS DECIMAL(19, 0))"
-    score = F.expr(f"CAST(CAST(count AS DECIMAL(16, 0)) * CAST(count AS DECIMAL(16, 0)) * {WORD_SCALE} AS DECIMAL(38, 0)) DIV ({wide('l')} * {wide('r')})")
+    score = F.expr(f"CAST(CAST(count AS DECIMAL(16, 0)) * CAST(count AS DECIMAL(16, 0)) * {SCORE_SCALE} AS DECIMAL(38, 0)) DIV ({wide('l')} * {wide('r')})")
     return scored.withColumn("score", score).groupBy("lang", "phrase", "words", "count").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
 
 
@@ -128,7 +128,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, share: int
     within = phrases.where("words > 2").select(
         "lang", F.explode(F.array(first_words(F.col("phrase"), inner), last_words(F.col("phrase"), inner))).alias("phrase"), "count", "passage_words"
     ).groupBy("lang", "phrase").agg(F.max("count").alias("longer"), F.max("passage_words").alias("longer_words"))
-    kept = cut_scores(phrases.drop("passage_words"), frequent, longest).join(phrases.select("lang", "phrase", "passage_words"), ["lang", "phrase"])
+    kept = cut_scores(phrases.drop("passage_words"), frequent).join(phrases.select("lang", "phrase", "passage_words"), ["lang", "phrase"])
     kept = kept.join(within, ["lang", "phrase"], "left").where(F.coalesce(100 * F.col("longer") < share * F.col("count"), F.lit(True)))
     totals = counts.where("words = 1").groupBy("lang").agg(F.sum("count").alias("n"))
     found = kept.join(totals, "lang").select(
