@@ -5,7 +5,9 @@ from __future__ import annotations
 import functools
 import hashlib
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -22,6 +24,7 @@ PERIOD = 183
 COVER = (0, 12, 19, 20, 22, 43, 60, 71, 76, 85, 89, 115, 121, 168)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 RUN = 8
+ANCHOR = 128  # bytes of the substring that brings equal strings to one bucket
 BLOCKS = "block string, ids array<long>, sizes array<long>, data binary, marks binary, done_ids array<long>, done_sizes array<long>, done_digests array<string>"
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
@@ -127,6 +130,19 @@ def distinct_prints(found: np.ndarray, buckets: int) -> tuple[np.ndarray, ...]:
     return value[order], bucket[order], order, which, number
 
 
+def with_answers(blocks: DataFrame, send: Callable, compare: Callable, message: str) -> DataFrame:
+    """Add ``flags`` to each block: what ``compare`` says, a bucket at a time, to the messages that ``send`` makes of the blocks."""
+    sent = blocks.mapInPandas(send, f"bucket int, block string, {message}")
+    answers = sent.groupBy("bucket").applyInPandas(compare, "bucket int, block string, flags binary")
+    answers = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "flags")).alias("flags"))
+    return blocks.join(answers, "block", "left")
+
+
+def answer(rows: pd.DataFrame, flags: np.ndarray, numbers: list[int]) -> pd.DataFrame:
+    """``flags`` as bits, ``numbers`` of them for each of a bucket's messages."""
+    return pd.DataFrame({"bucket": rows["bucket"], "block": rows["block"], "flags": [np.packbits(f).tobytes() for f in np.split(flags, np.cumsum(numbers)[:-1])]})
+
+
 def with_repeated(blocks: DataFrame, prints: Callable[[pd.Series], tuple[np.ndarray, np.ndarray]], buckets: int, width: int) -> DataFrame:
     """Add ``flags`` to each block: which of its ``prints`` occur more than once in all blocks.
 
@@ -156,24 +172,149 @@ def with_repeated(blocks: DataFrame, prints: Callable[[pd.Series], tuple[np.ndar
         same = value[order][1:] == value[order][:-1]
         flags = np.zeros(len(value), bool)
         flags[order[1:][same]] = flags[order[:-1][same]] = True
-        cuts = np.cumsum([len(p) // width for p in rows["prints"]])[:-1]
-        return pd.DataFrame({"bucket": rows["bucket"], "block": rows["block"], "flags": [np.packbits(f).tobytes() for f in np.split(flags, cuts)]})
+        return answer(rows, flags, [len(p) // width for p in rows["prints"]])
 
-    sent = blocks.mapInPandas(send, "bucket int, block string, prints binary")
-    answers = sent.groupBy("bucket").applyInPandas(compare, "bucket int, block string, flags binary")
-    answers = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "flags")).alias("flags"))
-    return blocks.join(answers, "block", "left")
+    return with_answers(blocks, send, compare, "prints binary")
 
 
-def flagged_places(row: pd.Series, places: np.ndarray, found: np.ndarray, buckets: int) -> np.ndarray:
-    """The places whose fingerprints repeat, within the block or by the bits that came back."""
+def flagged(row: pd.Series, found: np.ndarray, buckets: int) -> np.ndarray:
+    """Which fingerprints repeat, within the block or by the bits that came back."""
     _, bucket, order, which, number = distinct_prints(found, buckets)
     sent, repeated = np.bincount(bucket, minlength=buckets), number > 1
-    for answer in row["flags"] if row["flags"] is not None else []:
-        first = np.searchsorted(bucket, answer["bucket"])
-        bits = np.unpackbits(np.frombuffer(answer["flags"], np.uint8), count=sent[answer["bucket"]]).astype(bool)
+    for reply in row["flags"] if row["flags"] is not None else []:
+        first = np.searchsorted(bucket, reply["bucket"])
+        bits = np.unpackbits(np.frombuffer(reply["flags"], np.uint8), count=sent[reply["bucket"]]).astype(bool)
         repeated[order[first : first + len(bits)][bits]] = True
-    return places[repeated[which]]
+    return repeated[which]
+
+
+def least_within(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of the ``width`` values from each place."""
+    number = len(values) - width + 1
+    if number < 1:
+        return values[:0]
+    rows = np.pad(values, (0, -len(values) % width), constant_values=np.iinfo(values.dtype).max).reshape(-1, width)
+    to_end = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
+    from_start = np.minimum.accumulate(rows, axis=1).ravel()
+    return np.minimum(to_end[:number], from_start[width - 1 : width - 1 + number])
+
+
+def spans_by_anchor(data: bytes, places: np.ndarray, length: int, buckets: int) -> tuple[np.ndarray, ...]:
+    """Runs of neighbouring ``places`` whose strings have one anchor: their begins, numbers of places, and buckets.
+
+    A string's anchor is its substring of ``ANCHOR`` bytes with the smallest
+    hash, the first of equals. Equal strings have equal anchors, and neighbours
+    mostly share one, so they travel as one piece of text.
+    """
+    if not len(places):
+        return places, places, places
+    number = len(data) - ANCHOR + 1
+    hashes = window_prints(data, ANCHOR, np.arange(number)) >> np.uint64(32) << np.uint64(32)
+    anchors = least_within(hashes | np.arange(number, dtype=np.uint64), length - ANCHOR + 1)[places]
+    first = np.flatnonzero(np.concatenate([[True], (np.diff(places) != 1) | (anchors[1:] != anchors[:-1])]))
+    return places[first], np.diff(np.append(first, len(places))), ((anchors[first] >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+
+
+def distinct_spans(data: bytes, places: np.ndarray, length: int, buckets: int) -> tuple:
+    """A block's different spans in the order of their buckets, with these; and where each span begins, which one it is, how often that occurs."""
+    begins, numbers, bucket = spans_by_anchor(data, places, length, buckets)
+    order = np.argsort(bucket, kind="stable")
+    seen: dict[bytes, int] = {}
+    which = np.array([seen.setdefault(data[b : b + n + length - 1], len(seen)) for b, n in zip(begins[order], numbers[order])], np.int64)
+    _, first = np.unique(which, return_index=True)
+    return list(seen), bucket[order][first], begins[order], which, np.bincount(which, minlength=len(seen))
+
+
+def ranges(begins: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The whole numbers from each of ``begins``, as many as ``numbers`` says, one range after the other."""
+    return np.repeat(begins - np.cumsum(numbers) + numbers, numbers) + np.arange(numbers.sum())
+
+
+def equal_strings(data: bytes, places: np.ndarray, prints: np.ndarray, length: int) -> np.ndarray:
+    """Which of the strings from ``places``, in rising order, occur more than once, by their bytes.
+
+    ``prints`` are equal for equal strings. Each string is compared with the
+    first that has its fingerprint, a run of neighbours at once. Where different
+    strings share one, all with that fingerprint are counted by their bytes.
+    """
+    _, first, which = np.unique(prints, return_index=True, return_inverse=True)
+    later = np.flatnonzero(first[which] != np.arange(len(places)))
+    flags = np.zeros(len(places), bool)
+    flags[later] = flags[first[which[later]]] = True
+    if not len(later):
+        return flags
+    a, b = places[later], places[first[which[later]]]
+    cuts = np.concatenate([[0], np.flatnonzero((np.diff(a) != 1) | (np.diff(b) != 1)) + 1, [len(later)]])
+    unlike = [which[later[i:j]] for i, j in zip(cuts[:-1], cuts[1:]) if data[a[i] : a[j - 1] + length] != data[b[i] : b[j - 1] + length]]
+    if unlike:
+        doubtful = np.flatnonzero(np.isin(which, np.concatenate(unlike)))
+        for _, group in groupby(doubtful[np.argsort(which[doubtful], kind="stable")], key=which.__getitem__):
+            group = list(group)
+            strings = [data[places[i] : places[i] + length] for i in group]
+            number = Counter(strings)
+            flags[group] = [number[s] > 1 for s in strings]
+    return flags
+
+
+def with_confirmed(blocks: DataFrame, length: int, buckets: int) -> DataFrame:
+    """Add ``flags`` to each block: which of its marked strings occur more than once, by their bytes.
+
+    Each different span travels once per block, to the bucket that its anchor names.
+    """
+
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for _, row in rows.iterrows():
+                spans, bucket, *_ = distinct_spans(*marked(row), length, buckets)
+                cuts = np.searchsorted(bucket, np.arange(buckets + 1))
+                parts = [(b, spans[cuts[b] : cuts[b + 1]]) for b in np.flatnonzero(np.diff(cuts))]
+                sent = [(b, row["block"], list(map(len, part)), zstandard.compress(b"".join(part))) for b, part in parts]
+                yield pd.DataFrame(sent, columns=["bucket", "block", "sizes", "spans"])
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        texts, places, prints, before = [], [], [], 0
+        for sizes, packed in zip(rows["sizes"], rows["spans"]):
+            text, sizes = zstandard.decompress(packed), np.asarray(sizes, np.int64)
+            own = ranges(np.cumsum(sizes) - sizes, sizes - length + 1)
+            texts.append(text)
+            places.append(own + before)
+            prints.append(window_prints(text, length, own))
+            before += len(text)
+        flags = equal_strings(b"".join(texts), np.concatenate(places), np.concatenate(prints), length)
+        return answer(rows, flags, list(map(len, places)))
+
+    return with_answers(blocks, send, compare, "sizes array<int>, spans binary")
+
+
+def marked(row: pd.Series) -> tuple[bytes, np.ndarray]:
+    """A block's text and its marked places."""
+    return zstandard.decompress(row["data"]), np.flatnonzero(unpack_marks(row["marks"], int(sum(row["sizes"]))))
+
+
+def confirmed(row: pd.Series, length: int, buckets: int) -> np.ndarray:
+    """The marked places whose strings repeat, within the block or by the bits that came back."""
+    spans, bucket, begins, which, number = distinct_spans(*marked(row), length, buckets)
+    sizes = np.array([len(s) - length + 1 for s in spans], np.int64)
+    starts, sent = np.cumsum(sizes) - sizes, np.bincount(bucket, sizes, minlength=buckets).astype(np.int64)
+    repeated = np.repeat(number > 1, sizes)
+    for reply in row["flags"] if row["flags"] is not None else []:
+        first, many = starts[np.searchsorted(bucket, reply["bucket"])], sent[reply["bucket"]]
+        repeated[first : first + many] |= np.unpackbits(np.frombuffer(reply["flags"], np.uint8), count=many).astype(bool)
+    return ranges(begins, sizes[which])[repeated[ranges(starts[which], sizes[which])]]
+
+
+def narrowed(row: pd.Series, marks: np.ndarray) -> dict:
+    """The block with new ``marks``; texts without any are finished."""
+    data, sizes = zstandard.decompress(row["data"]), np.asarray(row["sizes"], np.int64)
+    ends = np.cumsum(sizes)
+    open_ = np.diff(np.concatenate([[0], np.cumsum(marks)])[np.concatenate([[0], ends])]) > 0
+    texts, ids = [data[e - s : e] for s, e in zip(sizes, ends)], row["ids"]
+    went, stay = np.flatnonzero(~open_), np.flatnonzero(open_)
+    return {
+        "block": row["block"], "ids": [ids[i] for i in stay], "sizes": sizes[stay], "data": zstandard.compress(b"".join(texts[i] for i in stay)),
+        "marks": pack_marks(marks[np.repeat(open_, sizes)]), "done_ids": [*row["done_ids"], *(ids[i] for i in went)],
+        "done_sizes": [*row["done_sizes"], *sizes[went]], "done_digests": [*row["done_digests"], *(hashlib.sha256(texts[i]).hexdigest() for i in went)],
+    }
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -190,6 +331,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     first ``PERIOD`` bytes belongs to the sample in both. So the sample's
     substrings are ranked first, as repeated or not, and only strings that
     start shortly before a repeated one are sorted, one bucket of them at a time.
+    Both steps go by fingerprints; the strings that they leave are then compared
+    byte by byte, so nothing goes because two fingerprints happen to agree.
     """
     if length < 2 * PERIOD:
         raise ValueError(f"strings of at least {2 * PERIOD} bytes can be compared")
@@ -205,36 +348,35 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         return places, window_prints(zstandard.decompress(row["data"]), core, places)
 
     def strings(row: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-        places = np.flatnonzero(unpack_marks(row["marks"], int(sum(row["sizes"]))))
-        return places, window_prints(zstandard.decompress(row["data"]), length, places)
+        data, places = marked(row)
+        return places, window_prints(data, length, places)
+
+    def near_samples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for _, row in rows.iterrows():
+                places, found = samples(row)
+                yield pd.DataFrame([narrowed(row, starts_near(places[flagged(row, found, buckets)], np.asarray(row["sizes"], np.int64), length))])
 
-    def narrow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Finish the texts without a repeated sample; mark where strings could start in the others."""
+    def alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for _, row in rows.iterrows():
-                data, sizes = zstandard.decompress(row["data"]), np.asarray(row["sizes"], np.int64)
-                marks = starts_near(flagged_places(row, *samples(row), buckets), sizes, length)
-                ends = np.cumsum(sizes)
-                open_ = np.diff(np.concatenate([[0], np.cumsum(marks)])[np.concatenate([[0], ends])]) > 0
-                texts, ids = [data[e - s : e] for s, e in zip(sizes, ends)], row["ids"]
-                went, stay = np.flatnonzero(~open_), np.flatnonzero(open_)
-                yield pd.DataFrame([{
-                    "block": row["block"], "ids": [ids[i] for i in stay], "sizes": sizes[stay], "data": zstandard.compress(b"".join(texts[i] for i in stay)),
-                    "marks": pack_marks(marks[np.repeat(open_, sizes)]), "done_ids": [ids[i] for i in went], "done_sizes": sizes[went],
-                    "done_digests": [hashlib.sha256(texts[i]).hexdigest() for i in went],
-                }])
+                places, found = strings(row)
+                marks = np.zeros(int(sum(row["sizes"])), bool)
+                marks[places[flagged(row, found, buckets)]] = True
+                yield pd.DataFrame([narrowed(row, marks)])
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for _, row in rows.iterrows():
                 out = [(i, n, 0, 0, d) for i, n, d in zip(row["done_ids"], row["done_sizes"], row["done_digests"])]
                 data, sizes = np.frombuffer(zstandard.decompress(row["data"]), np.uint8), np.asarray(row["sizes"], np.int64)
-                gone = spread(flagged_places(row, *strings(row), buckets), length, len(data))
+                gone = spread(confirmed(row, length, buckets), length, len(data))
                 for i, n, end in zip(row["ids"], sizes, np.cumsum(sizes)):
                     own = gone[end - n : end]
                     runs = np.count_nonzero(np.diff(own.astype(np.int8), prepend=0) == 1)
                     out.append((i, n, np.count_nonzero(own), runs, hashlib.sha256(data[end - n : end][~own].tobytes()).hexdigest()))
                 yield pd.DataFrame(out, columns=[c.split()[0] for c in RESULT.split(", ")]).astype({"doc_id": "Int64"})
 
-    candidates = staged(with_repeated(blocks, samples, buckets, 4).mapInPandas(narrow, BLOCKS), "text-candidates")
-    return with_repeated(candidates, strings, buckets, 7).mapInPandas(cut, RESULT)
+    candidates = staged(with_repeated(blocks, samples, buckets, 4).mapInPandas(near_samples, BLOCKS), "text-candidates")
+    matches = staged(with_repeated(candidates, strings, buckets, 5).mapInPandas(alike, BLOCKS), "text-matches")
+    return with_confirmed(matches, length, buckets).mapInPandas(cut, RESULT)
