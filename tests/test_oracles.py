@@ -65,6 +65,7 @@ JOBS = {
     "daily_taxis_needed": jobs.daily_taxis_needed,
     "unusual_fares": jobs.unusual_fares,
     "late_trip_restatement": jobs.late_trip_restatement,
+    "hourly_figures_by_difference": jobs.hourly_figures_by_difference,
 }
 
 STATEMENTS = {name: sql for name, sql in statements().items() if name in JOBS}

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.operators.warehouse import Warehouse
-from tripcast.plans import demand, fleet, history, inputs, loads, marts, peers, reports, trips, weather
+from tripcast.plans import demand, fleet, history, hourly_sums, inputs, loads, marts, peers, reports, trips, weather
 from tripcast.plans.exports import read_export_lines, write_taxi_data_csv
 from tripcast.plans.restatement import apply_late_trips
 from tripcast.plans.restatement import close_month as apply_late_files
@@ -24,6 +24,7 @@ from tripcast.schemas import (
     DIM_WEATHER,
     FACT_TAXI_TRIPS,
     HIGH_VALUE_CUSTOMERS,
+    HOURLY_TRIP_SUMS,
     REFRESHED_TABLES,
     REJECTED_TRIPS,
     TAXI_DATA,
@@ -491,6 +492,15 @@ def late_trip_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     return apply_late_trips(wh, read_trip_files(spark, trip_files), inputs.trip_resends(spark, source_dir), inputs.RESEND_FILE)
 
 
+def hourly_figures_by_difference(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hourly summary of both trip files, from stored sums to which the late file adds only what it changes."""
+    wh = _warehouse(spark, "hourly_figures_by_difference")
+    monthly = inputs.trip_records(spark, source_dir)
+    hourly_sums.add_delivery(wh, monthly, 1)
+    hourly_sums.add_delivery(wh, inputs.trip_resends(spark, source_dir), 2, earlier=monthly)
+    return hourly_sums.hourly_summary(wh.table(HOURLY_TRIP_SUMS.name), weather.weather_latest_per_hour(_landed(spark, source_dir)))
+
+
 def close_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh a provisional warehouse, close the month with the late files, and return every relation's rows after each.
 

@@ -132,6 +132,21 @@ TAXI_DATA_HISTORY = TableSpec(
     partition_by=TAXI_DATA.partition_by,
 )
 
+HOURLY_TRIP_SUMS = TableSpec(
+    "hourly_trip_sums",
+    (
+        ("pickup_hour", "TIMESTAMP"),
+        ("delivery", "INT"),
+        ("trips", "BIGINT"),
+        ("timed_trips", "BIGINT"),
+        ("seconds", "BIGINT"),
+        ("tipped_trips", "BIGINT"),
+        ("tip_percents", "DECIMAL(38,2)"),
+        ("nonfinite_tips", "BIGINT"),
+    ),
+    key=("pickup_hour", "delivery"),
+)
+
 FACT_TAXI_TRIPS = TableSpec(
     "fact_taxi_trips",
     (
