@@ -238,6 +238,32 @@ def test_words_that_begin_alike_keep_weights_of_their_own(spark):
     assert sum(r["toxic"] == r["predicted"] for r in held_out) >= 0.95 * len(held_out)
 
 
+def test_every_labelled_text_trains_the_toxicity_model(spark):
+    import random
+
+    rng, table = random.Random(9), []
+    insults = ["".join(rng.choices("bdfgklmnprst", k=7)) for _ in range(60)]  # made up for the test
+    for i in range(1200):
+        words = prose(rng, "en", rng.randint(20, 60)).split()
+        for j in range(0, len(words), 10) if i % 2 else ():
+            words[j] = insults[i // 2 % len(insults)]
+        table.append((i, " ".join(words), "en", i % 2))
+    labelled = spark.createDataFrame(table, "doc_id long, text string, lang string, toxic int").repartition(2, "doc_id")
+    training = labelled.where("doc_id < 960")
+    held_out = score_toxicity(labelled.where("doc_id >= 960"), fit_toxicity(training, training, per_label=15)).collect()
+    assert sum(r["toxic"] == r["predicted"] for r in held_out) >= 0.95 * len(held_out)
+
+
+def test_every_text_of_a_language_counts(docs):
+    import numpy as np
+
+    from tripcast.llm.language import gram_counts
+
+    texts = [r["text"] for r in docs.where("lang IS NOT NULL AND text IS NOT NULL").collect()]
+    expected = np.log((1 + len(texts)) / (1 + (gram_counts(texts) > 0).sum(axis=0))) + 0.1
+    assert np.allclose(fit_languages(docs, per_language=3).idf, expected, atol=1e-5)
+
+
 # Web archives
 
 
