@@ -7,11 +7,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.rows import SCHEMA, documents
 from tripcast.llm.alignment import Aligner, align_tokens, byte_of_character, tokenizer_files
-from tripcast.llm.collocations import collocations
+from tripcast.llm.collocations import collocations, gram_counts
 from tripcast.llm.quality import BASE, PLACE_BITS, RULES, STANDARD, Policy, ablations, fails, ledger, repeat_starts
 
 # Made up for the tests: spaces of several kinds, characters of two to four bytes, texts that look like tokens.
@@ -166,3 +167,18 @@ def test_unbranched_paths_and_rings(spark):
     found = {(r["lang"], r["phrase"]): r["passage_words"] for r in collocations(table).collect()}
     assert found[("xx", "two three four")] == 7 and found[("xx", "seven eight")] == 2 and found[("yy", "o p o")] == 3
     assert collocations(table.limit(0)).count() == 0
+
+
+def test_phrases_are_added_up_over_buckets_and_stretches(spark):
+    """Equal sequences meet whichever task and stretch of text counted them, in rows that several sequences share."""
+    texts = ["the red car stops. the red car", "a red car stops, the RED car", None, "", "\tred  car\n"] * 12
+    docs = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string").repartition(3)
+    blocks = gram_counts(docs, 3, buckets=5, words_at_once=20).collect()
+    heads, total = {}, Counter()
+    for block in blocks:
+        for row in pa.ipc.open_stream(block["grams"]).read_all().to_pylist():
+            assert heads.setdefault((row["w0"], row["w1"]), block["bucket"]) == block["bucket"]
+            total[row["w0"], row["w1"], row["w2"]] += row["count"]
+    assert len(blocks) > 3 * 5 and len(set(heads.values())) > 1
+    assert total[b"the", b"red", b"car"] == 36 and total[b"red", b"car", b"stops"] == 24 and total[b"red", b"car", None] == 36
+    assert sum(total.values()) == 12 * (7 + 7 + 2)
