@@ -17,7 +17,7 @@ from tripcast.llm.digest_index import DigestIndex, find_copies, without_copies
 from tripcast.llm.language import fit_languages, identify_languages
 from tripcast.llm.licences import scan_licences
 from tripcast.llm.mixing import mix_sources, mixed_documents
-from tripcast.llm.packing import pack, plan_sequences, tokenizer_file
+from tripcast.llm.packing import Tokens, pack, plan_sequences, tokenizer_file
 from tripcast.llm.repeats import COVER, PERIOD, distinct_spans, equal_strings, least_within, remove_repeats
 from tripcast.llm.simhash import near_copies, simhash, without_near_copies
 from tripcast.llm.toxicity import fit_toxicity, score_toxicity
@@ -326,6 +326,27 @@ def test_index_is_found_again_in_its_folder(spark, docs):
     assert plan._jdf.queryExecution().executedPlan().toString().count("ENSURE_REQUIREMENTS") == 1
 
 
+def test_texts_are_shuffled_once_to_drop_copies(spark, docs):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = without_copies(docs, DigestIndex(spark))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    # One deals out the texts; the others the ids to keep and, before them, digests.
+    assert plan.count("Exchange hashpartitioning(key#") == 2
+    assert not re.search(r"Exchange hashpartitioning\((id#|coalesce\(id#)", plan)
+
+
+def test_frequent_stretches_stay_in_a_full_token_memory():
+    memory = Tokens(tokenizer_file())
+    memory.MOST = 2
+    ids = memory.ids("one two three four five two")
+    assert list(memory) == ["two", "three"]
+    assert ids == memory.plain("one two three four five two")
+
+
 def test_a_named_batch_runs_again_and_buckets_are_noted(spark, docs):
     folder = fresh_dir(spark, "index-test")
     whole = rows(find_copies(docs, DigestIndex(spark, folder, buckets=8), "monday"))
