@@ -27,7 +27,14 @@ def test_fact_scan_reads_only_needed_columns(spark, sf01):
 
 def test_dedup_combines_before_the_shuffle(spark, sf01):
     p = plan(trip_plans.fact_taxi_trips(inputs.trip_records(spark, sf01)))
-    assert p.index("partial_max") > p.index("Exchange hashpartitioning(VendorID")
+    assert p.index("partial_max") > p.index("Exchange hashpartitioning(tpep_pickup_datetime")
+
+
+def test_trips_are_sorted_by_time_before_vendor(spark, sf01):
+    """Nearly all trips share their vendor with others, so sorts by it first compare every column."""
+    raw = inputs.trip_records(spark, sf01)
+    for df in (trip_plans.fact_taxi_trips(raw), trip_plans.taxi_data_batch(trip_plans.clean_trips(raw))):
+        assert "Sort [tpep_pickup_datetime" in plan(df) and "Sort [VendorID" not in plan(df)
 
 
 @pytest.mark.parametrize("name", ["trip_summary_per_hour_latest_weather", "zone_pair_flows", "weather_latest_per_hour",

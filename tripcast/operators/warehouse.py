@@ -237,7 +237,8 @@ class Warehouse:
 
     def _load_beside(self, spec: TableSpec, batch: DataFrame, on_conflict: str, report: LoadReport) -> None:
         """Load a staged batch into a table that has rows."""
-        keys = list(spec.key)
+        types = dict(spec.columns)
+        keys = sorted(spec.key, key=lambda c: types[c] != "TIMESTAMP")  # few rows share a time, so sorts by it compare one column
         current = self._touched_partitions(spec, self.table(spec.name), batch)
         if on_conflict == "reject":
             report.clashing_keys = batch.select(*keys).join(current.select(*keys), keys, "left_semi").count()

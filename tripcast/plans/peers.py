@@ -11,7 +11,7 @@ from tripcast.functions import trip_functions as tf
 from tripcast.operators.dedup import keep_best_per_key
 from tripcast.operators.quantiles import group_quantiles
 from tripcast.plans.trips import FACT_SURVIVOR_ORDER, fact_survivors
-from tripcast.schemas import FACT_SOURCE_COLUMNS, TRIP_KEY
+from tripcast.schemas import FACT_SOURCE_COLUMNS, TRIP_KEY, TRIP_KEY_BY_TIME
 
 
 def fact_key() -> list[Column]:
@@ -26,7 +26,7 @@ def unusual_fares(raw: DataFrame, reach: int = 3) -> DataFrame:
     Peers share the rate code and the whole number of distance units. Trips
     without a finite fare and distance are left out. Quartiles are exact, in cents.
     """
-    trips = keep_best_per_key(raw.select(*FACT_SOURCE_COLUMNS, "RatecodeID"), TRIP_KEY, (*FACT_SURVIVOR_ORDER, "RatecodeID"))
+    trips = keep_best_per_key(raw.select(*FACT_SOURCE_COLUMNS, "RatecodeID"), TRIP_KEY_BY_TIME, (*FACT_SURVIVOR_ORDER, "RatecodeID"))
     finite = lambda c: F.abs(c) < float("inf")  # NaN is above infinity
     priced = trips.where(finite("fare_amount") & finite("trip_distance")).withColumn("units", F.floor("trip_distance"))
     priced = priced.withColumn("cents", F.round(F.col("fare_amount") * 100).cast("long"))

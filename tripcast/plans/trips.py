@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tripcast.functions import trip_functions as tf
 from tripcast.operators.checks import check_required_columns
 from tripcast.operators.dedup import keep_best_per_key
-from tripcast.schemas import FACT_SOURCE_COLUMNS, RAW_TRIP_SCHEMA, REQUIRED_TRIP_COLUMNS, TRIP_KEY
+from tripcast.schemas import FACT_SOURCE_COLUMNS, RAW_TRIP_SCHEMA, REQUIRED_TRIP_COLUMNS, TRIP_KEY, TRIP_KEY_BY_TIME
 
 # Survivor order among rows sharing a trip key in the fact table.
 FACT_SURVIVOR_ORDER = (
@@ -63,7 +63,7 @@ def taxi_data_batch(processed: DataFrame, loaded_at=None) -> DataFrame:
     ``loaded_at`` is the load time column; it defaults to the time the query runs,
     which is one value for every row of the load.
     """
-    best = keep_best_per_key(processed, TRIP_KEY, LOAD_SURVIVOR_ORDER)
+    best = keep_best_per_key(processed, TRIP_KEY_BY_TIME, LOAD_SURVIVOR_ORDER)
     stamp = loaded_at if loaded_at is not None else F.current_timestamp()
     return best.select(
         F.col("VendorID").cast("int").alias("VendorID"),
@@ -81,7 +81,7 @@ def taxi_data_batch(processed: DataFrame, loaded_at=None) -> DataFrame:
 
 def fact_survivors(raw: DataFrame) -> DataFrame:
     """One raw row per trip key by the fact survivor rule (fact source columns only)."""
-    return keep_best_per_key(raw.select(*FACT_SOURCE_COLUMNS), TRIP_KEY, FACT_SURVIVOR_ORDER)
+    return keep_best_per_key(raw.select(*FACT_SOURCE_COLUMNS), TRIP_KEY_BY_TIME, FACT_SURVIVOR_ORDER)
 
 
 def fact_columns(survivors: DataFrame) -> DataFrame:

@@ -10,6 +10,11 @@ from pyspark.sql import types as T
 TRIP_KEY = ("VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime")
 FACT_KEY = ("VendorID", "pickup_time", "dropoff_time")
 
+# The same keys for grouping and joining: sorts compare the first column first,
+# and nearly all trips share their vendor with others, but few their pickup time.
+TRIP_KEY_BY_TIME = ("tpep_pickup_datetime", "tpep_dropoff_datetime", "VendorID")
+FACT_KEY_BY_TIME = ("pickup_time", "dropoff_time", "VendorID")
+
 # Columns a raw trip file must carry for the cleaning job (exact, case-sensitive).
 REQUIRED_TRIP_COLUMNS = (
     "VendorID",
