@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tripcast.plans import inputs, jobs, marts, trips as trip_plans, weather
+from tripcast.plans.restatement import late_fact_rows
 
 
 def plan(df) -> str:
@@ -37,6 +38,18 @@ def test_trips_are_sorted_by_time_before_vendor(spark, sf01):
         assert "Sort [tpep_pickup_datetime" in plan(df) and "Sort [VendorID" not in plan(df)
 
 
+def test_late_trips_are_looked_up_by_time_before_vendor(spark, sf01):
+    """With more late trips than can be broadcast, all delivered rows are sorted to find theirs."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        p = plan(late_fact_rows(inputs.trip_records(spark, sf01), inputs.trip_resends(spark, sf01)))
+    finally:
+        spark.conf.set(threshold, before)
+    assert "SortMergeJoin [tpep_pickup_datetime" in p and "Sort [VendorID" not in p
+
+
 @pytest.mark.parametrize("name", ["trip_summary_per_hour_latest_weather", "zone_pair_flows", "weather_latest_per_hour",
                                   "resend_diff", "trip_key_violations", "busiest_pickup_zones", "dim_weather_distinct"])
 def test_no_python_evaluation(spark, sf01, name):

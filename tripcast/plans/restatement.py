@@ -9,7 +9,7 @@ from tripcast.functions.trip_functions import hour_start
 from tripcast.operators.checks import check_key_not_null
 from tripcast.operators.warehouse import Warehouse
 from tripcast.plans import loads, trips
-from tripcast.schemas import FACT_KEY, FACT_TAXI_TRIPS, TRIP_KEY, TRIP_SUMMARY_PER_HOUR
+from tripcast.schemas import FACT_KEY_BY_TIME, FACT_TAXI_TRIPS, TRIP_KEY, TRIP_KEY_BY_TIME, TRIP_SUMMARY_PER_HOUR
 from tripcast.session import shared_dir
 
 SUMMARY_KEY = ("pickup_hour", "weather_category")
@@ -18,13 +18,13 @@ FIGURES = ("trip_count", "avg_trip_duration", "avg_tip_percent")
 
 def late_fact_rows(delivered: DataFrame, late: DataFrame) -> DataFrame:
     """The fact rows of the trips in ``late``, each chosen among all ``delivered`` rows of its key."""
-    return trips.fact_taxi_trips(delivered.join(late.select(*TRIP_KEY).distinct(), list(TRIP_KEY), "left_semi"))
+    return trips.fact_taxi_trips(delivered.join(late.select(*TRIP_KEY_BY_TIME).distinct(), list(TRIP_KEY_BY_TIME), "left_semi"))
 
 
 def restated_hours(fact: DataFrame, rows: DataFrame) -> DataFrame:
     """Pickup hours in which ``rows`` add a trip to ``fact`` or change the tip percent of one."""
-    known = fact.select(*FACT_KEY, F.col("tip_percent").alias("known_tip"), F.lit(True).alias("known"))
-    changed = rows.join(known, list(FACT_KEY), "left").where(F.col("known").isNull() | ~F.col("tip_percent").eqNullSafe(F.col("known_tip")))
+    known = fact.select(*FACT_KEY_BY_TIME, F.col("tip_percent").alias("known_tip"), F.lit(True).alias("known"))
+    changed = rows.join(known, list(FACT_KEY_BY_TIME), "left").where(F.col("known").isNull() | ~F.col("tip_percent").eqNullSafe(F.col("known_tip")))
     return changed.select(hour_start("pickup_time").alias("pickup_hour")).distinct()
 
 
