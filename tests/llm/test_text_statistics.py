@@ -7,12 +7,13 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.rows import SCHEMA, documents
 from tripcast.llm.alignment import Aligner, align_tokens, byte_of_character, tokenizer_files
-from tripcast.llm.collocations import collocations, gram_counts
+from tripcast.llm.collocations import added_up, collocations, gram_counts, packed
 from tripcast.llm.quality import BASE, PLACE_BITS, RULES, STANDARD, Policy, ablations, fails, ledger, repeat_starts
 
 # Made up for the tests: spaces of several kinds, characters of two to four bytes, texts that look like tokens.
@@ -182,3 +183,19 @@ def test_phrases_are_added_up_over_buckets_and_stretches(spark):
     assert len(blocks) > 3 * 5 and len(set(heads.values())) > 1
     assert total[b"the", b"red", b"car"] == 36 and total[b"red", b"car", b"stops"] == 24 and total[b"red", b"car", None] == 36
     assert sum(total.values()) == 12 * (7 + 7 + 2)
+
+
+def test_adding_up_phrases_takes_less_memory_than_their_words():
+    """A bucket's sequences repeat few words, which are held once."""
+    words = np.array([f"a-rather-long-word-number-{i:04d}".encode() for i in range(300)], object)
+    rng = np.random.default_rng(3)
+    tables = [pa.table({"lang": ["en"] * 20_000} | {w: pa.array(rng.choice(words, 20_000), pa.large_binary()) for w in ("w0", "w1", "w2")} | {"count": [1] * 20_000}) for _ in range(10)]
+    blocks, before = pa.chunked_array([[packed(t) for t in tables]], pa.binary()), pa.default_memory_pool()
+    pool = pa.proxy_memory_pool(before)
+    pa.set_memory_pool(pool)
+    try:
+        total = sum(r["count"] for r in added_up(blocks, longest=3, least=2).to_pylist() if b" " not in r["phrase"])
+    finally:
+        pa.set_memory_pool(before)
+    assert total == 200_000
+    assert pool.max_memory() < 0.75 * sum(t.nbytes for t in tables)
