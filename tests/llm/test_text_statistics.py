@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +81,20 @@ def test_tokens_align_as_in_whole_texts(spark, odd_rows):
     assert [found[i] for i in range(len(texts))] == aligned_plainly(texts)
 
 
+def test_alignment_takes_only_ids_from_the_tokenizers():
+    """Spans are slow to hand over, and the tokens' bytes tell where each one ends."""
+    tool = Aligner(*tokenizer_files())
+    a, b = tool.a, tool.b
+    tool.a = SimpleNamespace(encode=lambda text, **how: SimpleNamespace(ids=a.encode(text, **how).ids))
+    tool.b = SimpleNamespace(encode=lambda text: b.encode(text))
+    stretches = [" the", " unlikeliest", " 漢字", " é𐍈"]
+    tool.prepare({*stretches})
+    for stretch in stretches:
+        groups = [group.split("|") for group in tool.groups[tool.known[stretch]].split(";")]
+        assert [int(i) for ids, _ in groups for i in ids.split(",")] == a.encode(stretch, add_special_tokens=False).ids
+        assert [int(i) for _, ids in groups for i in ids.split(",")] == b.encode(stretch[1:])
+
+
 def test_alignment_of_null_ids_and_empty_tables(spark):
     table = spark.createDataFrame([(None, "a b"), (None, "a b"), (1, None)], "doc_id long, text string")
     assert sorted(r["n_groups"] for r in align_tokens(table).collect()) == [0, 2, 2]
